@@ -18,6 +18,7 @@ from panelspark.operators import groups, returns, volume, windows
 from panelspark.operators.clean import column_medians, drop_all_missing, impute_median
 from panelspark.operators.joins import attach_labels, join_small
 from panelspark.schema import DATE, ID, LABEL, LAG_COLS, NON_FEATURE_COLS, SECTOR
+from panelspark.session import materialize
 
 # Indicator registry in its default order. Each step maps a DataFrame to
 # (DataFrame with new columns, names of the new columns).
@@ -50,6 +51,22 @@ INDICATORS: dict[str, Callable[[DataFrame], tuple[DataFrame, list[str]]]] = {
 
 GROUP_FEATURES = ("conditional", "volatility")
 
+# Names of the 57 engineered columns of the default build, in order: 47 from
+# the indicators, 8 sector-day lag statistics, 2 sector-day volatilities.
+DEFAULT_NEW_FEATURES = (
+    ["AUTO_CORR", "ROLLING_SHARPE", "RSI", "ROC", "MOMENTUM", "SO", "MACD", "GOLDEN_CROSS",
+     "UPPER_BAND", "LOWER_BAND", "DISTANCE_BAND", "CUMMULATIVE_RETURN", "MFI", "ADL", "ATR",
+     "VPT", "OBV"]
+    + [f"VWAP_{i}" for i in range(1, 6)]
+    + ["VO", "MACD_VOLUME", "VROC", "PVT", "AVG_VOLUME"]
+    + [f"VT_{i}" for i in range(1, 6)]
+    + [f"SPIKE_RATIO_{i}" for i in range(1, 6)]
+    + [f"SPIKE_DETECTED_{i}" for i in range(1, 6)]
+    + [f"RELATIVE_VOLUME_{i}" for i in range(1, 6)]
+    + [f"RET_{s}_SECTOR_DATE_{stat}" for s in range(1, 5) for stat in ("MEAN", "SUM")]
+    + ["10_day_mean_RET_VOLATILITY", "10_day_mean_VOLUME_VOLATILITY"]
+)
+
 
 class UnknownNameError(ValueError):
     """A feature or learner name that no registry knows."""
@@ -112,13 +129,24 @@ def group_feature_pipeline(
 
 def feature_pipeline(
     train: DataFrame, test: DataFrame | None = None,
-    return_volume_features="all", statistical_features="all",
+    return_volume_features="all", statistical_features="all", write_stages: bool = False,
 ) -> tuple[DataFrame, DataFrame | None, list[str]]:
-    """Indicators on each table, then the group features; returns (train, test, names)."""
+    """Indicators on each table, then the group features; returns (train, test, names).
+
+    With ``write_stages`` each table is written to the shared folder after the
+    indicators and again at the end, which keeps the plans of the full
+    97-feature build small.
+    """
     train, names = indicator_pipeline(train, return_volume_features)
     if test is not None:
         test, _ = indicator_pipeline(test, return_volume_features)
+    if write_stages:
+        train = materialize(train, "indicators")
+        test = materialize(test, "indicators") if test is not None else None
     train, test, gnames = group_feature_pipeline(train, test, statistical_features)
+    if write_stages:
+        train = materialize(train, "features")
+        test = materialize(test, "features") if test is not None else None
     return train, test, names + gnames
 
 
@@ -142,16 +170,16 @@ def train_feature_build(panel: DataFrame, labels: DataFrame) -> tuple[DataFrame,
     """
     kept = clean_training_rows(panel, labels)
     medians = column_medians(kept)
-    filled = impute_median(kept, LAG_COLS, medians)
-    feats, _, names = feature_pipeline(filled)
+    filled = materialize(impute_median(kept, LAG_COLS, medians), "filled")
+    feats, _, names = feature_pipeline(filled, write_stages=True)
     return feats, names, medians
 
 
 def test_feature_build(panel: DataFrame, medians: DataFrame | None = None) -> tuple[DataFrame, list[str]]:
     """Test features: every row is kept (all-missing rows too) and filled with the test
     table's own medians unless ``medians`` is given, then all features."""
-    filled = impute_median(panel, LAG_COLS, medians)
-    feats, _, names = feature_pipeline(filled)
+    filled = materialize(impute_median(panel, LAG_COLS, medians), "filled")
+    feats, _, names = feature_pipeline(filled, write_stages=True)
     return feats, names
 
 
@@ -169,6 +197,7 @@ def feature_matrix(feats: DataFrame, names: list[str], vector: bool = False) ->
 
 
 __all__ = [
+    "DEFAULT_NEW_FEATURES",
     "INDICATORS",
     "UnknownNameError",
     "clean_training_rows",
