@@ -5,6 +5,7 @@ import os
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pytest
 
 from panelspark.plans import deliveries, models, reports
@@ -21,27 +22,48 @@ def job(name):
     raise KeyError(name)
 
 
-def _frame(df):
+def _norm(x):
+    """One text form per value, so nullable and plain pandas dtypes compare alike."""
+    if x is None or (not isinstance(x, str) and pd.isna(x)):
+        return None
+    if isinstance(x, (bool, np.bool_)):
+        return str(bool(x))
+    if isinstance(x, (int, np.integer)):
+        return str(int(x))
+    if isinstance(x, (float, np.floating)) and float(x).is_integer():
+        return str(int(x))
+    return str(x)
+
+
+def _is_float(s):
+    return s.dtype.kind == "f" or str(s.dtype).startswith("Float")
+
+
+def _frame(df, floats):
     df = df.copy()
     for c in df.columns:
-        if df[c].dtype.kind not in "fiu":
-            df[c] = df[c].map(lambda x: None if x is None or x != x else str(x))
+        if c in floats:
+            df[c] = pd.to_numeric(df[c], errors="coerce").astype(float)
+        else:
+            df[c] = df[c].map(_norm)
     return df
 
 
 def assert_same(spark_df, duck_df):
     assert list(spark_df.columns) == list(duck_df.columns)
     assert len(spark_df) == len(duck_df)
-    keys = list(spark_df.columns[:2])
-    a = _frame(spark_df).sort_values(keys).reset_index(drop=True)
-    b = _frame(duck_df).sort_values(keys).reset_index(drop=True)
+    floats = {c for c in spark_df.columns if _is_float(spark_df[c]) or _is_float(duck_df[c])}
+    a, b = _frame(spark_df, floats), _frame(duck_df, floats)
+    order = list(a.columns)
+    a = a.sort_values(order, na_position="last").reset_index(drop=True)
+    b = b.sort_values(order, na_position="last").reset_index(drop=True)
     for c in a.columns:
-        if a[c].dtype.kind == "f" or b[c].dtype.kind == "f":
-            x, y = a[c].astype(float).to_numpy(), b[c].astype(float).to_numpy()
+        if c in floats:
+            x, y = a[c].to_numpy(), b[c].to_numpy()
             same = (np.isnan(x) & np.isnan(y)) | (np.abs(x - y) <= 2e-6 + 1e-9 * np.abs(y))
             assert same.all(), f"{c}: {x[~same][:3]} vs {y[~same][:3]}"
         else:
-            assert (a[c].astype(str).values == b[c].astype(str).values).all(), c
+            assert (a[c].values == b[c].values).all(), c
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
