@@ -8,8 +8,6 @@ its last finished fit.
 
 from __future__ import annotations
 
-import time
-
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +17,7 @@ from panelspark.ml import learners
 from panelspark.ml.store import fingerprint, fit_or_load, table_or_build
 from panelspark.ml.validation import (
     cross_validate,
+    fit_within,
     holdout_validate,
     kfold_split as add_folds,
     median_cut,
@@ -230,8 +229,9 @@ def holdout_validation_run(spark: SparkSession, base: str, learner: str = "neura
 def model_search(spark: SparkSession, base: str, time_limit: float = 3600.0) -> DataFrame:
     """Fit each preset on 80% (stratified), score the 20% with the median cut, within a time budget.
 
-    Candidates are the four presets and the blend of the three tree learners;
-    the budget is checked between fits and unstarted candidates are skipped.
+    Candidates are the four presets and the blend of the three tree learners.
+    The presets are fitted side by side; those not finished when the budget is
+    spent are cancelled and left off the leaderboard.
     The winner is refitted on all training rows and saved.
     """
     matrix = train_matrix(spark, base, [LABEL])
@@ -239,14 +239,16 @@ def model_search(spark: SparkSession, base: str, time_limit: float = 3600.0) ->
     train = split.where(~F.col("holdout")).drop("holdout", LABEL)
     hold = split.where(F.col("holdout")).drop("holdout", LABEL)
     key = f"{_train_key(spark, base)}-search"
-    start = time.perf_counter()
+
+    def fit_preset(name: str):
+        return lambda: fit_or_load(learners.learner(name), train, f"{name}-{key}")
+
+    finished = fit_within(spark, {name: fit_preset(name) for name in learners.PRESETS}, time_limit)
     results, models = [], {}
     for name in learners.PRESETS:
-        if time.perf_counter() - start > time_limit:
-            break
-        t = time.perf_counter()
-        model = fit_or_load(learners.learner(name), train, f"{name}-{key}")
-        secs = time.perf_counter() - t
+        if name not in finished:
+            continue
+        model, secs = finished[name]
         models[name] = model
         cut = median_cut(learners.score(model, hold), out="_up")
         acc = cut.agg(F.avg((F.col("_up").cast("double") == F.col("label")).cast("double"))).collect()[0][0]
