@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from panelspark.operators.joins import join_small
 
 
 def to_long(df: DataFrame, cols: list[str], keys: list[str] = ()) -> DataFrame:
@@ -56,9 +57,9 @@ def exact_medians_long(
         F.floor((F.col("n") + 1) / 2).alias("k1"),
         F.ceil((F.col("n") + 1) / 2).alias("k2"),
     )
-    # One stats row per group: the callers group by a few keys (all rows, a
-    # sector, a day, a fold), so the table is small and goes to every task.
-    j = long.join(F.broadcast(stats), gk)
+    # One stats row per group: usually few (all rows, a sector, a day, a fold),
+    # so the table is broadcast once its row count is checked.
+    j = join_small(long, stats, gk)
     # Values below the bracket collapse into one NULL bucket; values inside it are
     # counted per distinct value, so ties at the median stay one row.
     bucketed = j.where(F.col("value") <= F.col("hi")).select(
@@ -84,7 +85,7 @@ def exact_medians_long(
     # alone fall back to Spark's exact median.
     missed = res.where(F.col("v1").isNull() | F.col("v2").isNull()).select(*gk)
     fallback = (
-        long.join(F.broadcast(missed), gk, "left_semi")
+        join_small(long, missed, gk, "left_semi")
         .groupBy(*gk)
         .agg(F.median("value").alias("fb"))
     )

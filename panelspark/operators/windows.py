@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelspark.functions.rowwise import EPS, div, row_mean
+from panelspark.operators.joins import join_small
 from panelspark.operators.medians import exact_medians_wide
 from panelspark.operators.sequence import BUCKET_ROWS, with_chunks, with_positions
 from panelspark.schema import DATE, ID, SECTOR, STOCK, ret, vol
@@ -221,8 +222,8 @@ def atr(df: DataFrame, window: int = 14, sector_fallback: bool = True) -> tuple[
         df = materialize(df, "atr")
         sector = exact_medians_wide(df.where(F.col(SECTOR).isNotNull()), ["_atr"], [SECTOR])
         sector = sector.withColumnRenamed("_atr", "_sector_atr")
-        # One row per sector code: a broadcast of a table bounded by the code list.
-        df = df.join(F.broadcast(sector), [SECTOR], "left")
+        # One row per sector code, a table bounded by the code list.
+        df = join_small(df, sector, [SECTOR], "left")
         df = df.withColumn("ATR", F.coalesce(F.col("_atr"), F.col("_sector_atr"))).drop("_sector_atr")
     else:
         df = df.withColumn("ATR", F.col("_atr"))
