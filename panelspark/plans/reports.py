@@ -18,11 +18,12 @@ from panelspark.operators.joins import attach_features as attach_feature_table
 from panelspark.operators.joins import attach_labels as attach_label_column
 from panelspark.operators.medians import approx_medians
 from panelspark.plans.features import (
+    DEFAULT_NEW_FEATURES,
     INDICATORS,
     feature_matrix as build_feature_matrix,
     indicator_pipeline,
-    train_feature_build,
 )
+from panelspark.plans.models import train_features
 from panelspark.schema import DATE, ID, LABEL, LAG_COLS, RET_COLS, SECTOR, STOCK
 from panelspark.sources.panel import (
     LABELS,
@@ -279,8 +280,7 @@ def std_of_rolling_std(spark: SparkSession, base: str) -> DataFrame:
 
 def feature_profile_after_build(spark: SparkSession, base: str) -> DataFrame:
     """Profile of every RET- or VOLUME-named column of the finished training features."""
-    feats, _, _ = train_feature_build(_rows(spark, base), load_labels(spark, base))
-    feats = feats.withColumn(LABEL, F.col(LABEL).cast("int"))
+    feats = train_features(spark, base).withColumn(LABEL, F.col(LABEL).cast("int"))
     return round_doubles(profile.column_profile(feats))
 
 
@@ -305,9 +305,12 @@ def approx_sector_date_median(spark: SparkSession, base: str) -> DataFrame:
 # Model inputs and event lists.
 
 def feature_matrix(spark: SparkSession, base: str) -> DataFrame:
-    """ID, the 97-double feature array and the 0/1 label of each training row."""
-    feats, names, _ = train_feature_build(_rows(spark, base), load_labels(spark, base))
-    return build_feature_matrix(feats, names)
+    """ID, the 97-double feature array and the 0/1 label of each training row.
+
+    The training feature table is built once per input and saved in the shared
+    folder; the model jobs read the same table.
+    """
+    return build_feature_matrix(train_features(spark, base), DEFAULT_NEW_FEATURES)
 
 
 def momentum_above_sector_mean(spark: SparkSession, base: str) -> DataFrame:
