@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelspark.functions.rowwise import row_sd
+from panelspark.functions.rowwise import row_mean, row_sd
 from panelspark.operators.joins import join_small
 from panelspark.operators.medians import exact_medians_wide
 from panelspark.schema import DATE, SECTOR, STOCK, ret
@@ -120,14 +120,21 @@ def volatility_table(df: DataFrame, periods=(2,), targets=("RET", "VOLUME"), key
     means = src.groupBy(*keys).agg(
         *[F.avg(f"{t}_{i}").alias(f"_m_{t}_{i}") for t in targets for i in range(1, n_max + 1)]
     )
+    # Stage each row mean in its own column so the deviations reference it once
+    # instead of inlining the whole mean into every squared term.
+    staged_means = {
+        f"_mean_{t}_{5 * p}": row_mean([f"_m_{t}_{i}" for i in range(1, 5 * p + 1)])
+        for p in periods for t in targets
+    }
+    staged = means.select("*", *[v.alias(k) for k, v in staged_means.items()])
     names, out = [], {}
     for p in periods:
         n = 5 * p
         for t in targets:
             name = f"{n}_day_mean_{t}_VOLATILITY"
             names.append(name)
-            out[name] = row_sd([f"_m_{t}_{i}" for i in range(1, n + 1)])
-    return means.select(*keys, *[v.alias(k) for k, v in out.items()]), names
+            out[name] = row_sd([f"_m_{t}_{i}" for i in range(1, n + 1)], f"_mean_{t}_{n}")
+    return staged.select(*keys, *[v.alias(k) for k, v in out.items()]), names
 
 
 def sector_day_table(df: DataFrame) -> tuple[DataFrame, list[str]]:
