@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelspark.ml.learners import fit
-from panelspark.session import shared_dir
+from panelspark.session import path_exists, shared_dir
 
 DONE = "_COMPLETE"
 
@@ -27,13 +27,6 @@ def fingerprint(df: DataFrame) -> str:
     return hashlib.sha1(text.encode()).hexdigest()[:20]
 
 
-def _fs_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(p)
-
-
 def _mark_done(spark: SparkSession, path: str) -> None:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(f"{path}/{DONE}")
@@ -54,7 +47,7 @@ def fit_or_load(pipeline: Pipeline, matrix: DataFrame, name: str, key: str | Non
     spark = matrix.sparkSession
     key = key or fingerprint(matrix)
     path = store_path(spark, "models", f"{name}-{key}")
-    if _fs_exists(spark, f"{path}/{DONE}"):
+    if path_exists(spark, f"{path}/{DONE}"):
         return PipelineModel.load(f"{path}/model")
     model = fit(pipeline, matrix)
     model.write().overwrite().save(f"{path}/model")
@@ -65,7 +58,7 @@ def fit_or_load(pipeline: Pipeline, matrix: DataFrame, name: str, key: str | Non
 def table_or_build(spark: SparkSession, kind: str, key: str, build) -> DataFrame:
     """Read the saved table ``kind/key`` or build it with ``build()`` and save it."""
     path = store_path(spark, kind, key)
-    if _fs_exists(spark, f"{path}/{DONE}"):
+    if path_exists(spark, f"{path}/{DONE}"):
         return spark.read.parquet(f"{path}/table")
     build().write.mode("overwrite").parquet(f"{path}/table")
     _mark_done(spark, path)

@@ -26,6 +26,12 @@ def shared_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there, in whatever store the path names."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
 def run_dir(spark: SparkSession, what: str) -> str:
     """A new folder under the shared folder, unique to this call."""
     return f"{shared_dir(spark)}/panelspark/{what}-{uuid.uuid4().hex}"

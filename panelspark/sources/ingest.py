@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from panelspark.schema import DATE, ID, PANEL_COLS, RESTATED_AT, STOCK, check_panel_schema
-from panelspark.session import materialize
+from panelspark.session import materialize, path_exists
 from panelspark.sources.panel import normalise_missing
 
 
@@ -68,11 +68,6 @@ def _bucket() -> F.Column:
     return F.pmod(F.xxhash64(F.col(ID)), F.lit(BUCKETS)).cast("int").alias("_bucket")
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def upsert_panel(spark: SparkSession, table_path: str, updates: DataFrame) -> DataFrame:
     """Merge row versions into the stored panel table at ``table_path`` by ID.
 
@@ -83,7 +78,7 @@ def upsert_panel(spark: SparkSession, table_path: str, updates: DataFrame) -> Da
     updates twice, or splitting them into batches gives the same table.
     """
     updates = latest_versions(as_versions(updates)).withColumn("_bucket", _bucket())
-    if not _exists(spark, table_path):
+    if not path_exists(spark, table_path):
         updates.write.partitionBy("_bucket").parquet(table_path)
         return spark.read.parquet(table_path)
     touched = [r["_bucket"] for r in updates.select("_bucket").distinct().collect()]
