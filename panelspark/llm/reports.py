@@ -2,12 +2,39 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from panelspark.llm.decontaminate import benchmark_overlaps
+from panelspark.llm.packing import pack_documents
 from panelspark.llm.shingle_join import similar_groups
+from panelspark.llm.token_counts import token_counts
+from panelspark.session import run_dir
 
 
 def near_equal_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share 90% of their three-word shingles."""
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     return similar_groups(docs, shingle_words=3, similarity=0.9)
+
+
+def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Token counts of all documents under the byte-level vocabulary, through a new cache."""
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    return token_counts(docs, f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json", run_dir(spark, "token-counts"))
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents packed into sequences of 4,096 ids; ids are given by their checksum."""
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    packed = pack_documents(docs, f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json")
+    return packed.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+
+
+def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold at least half of a benchmark passage, with the passage."""
+    return benchmark_overlaps(
+        spark.read.parquet(f"{folder}/documents.parquet"), spark.read.parquet(f"{folder}/benchmark.parquet")
+    )
