@@ -50,7 +50,7 @@ def _power_table(base: int, n: int) -> np.ndarray:
 class Words:
     """Words of consecutive texts: ``hashes`` in order, ``first[i]:first[i + 1]`` being those of text ``i``.
 
-    ``start`` and ``end`` are byte positions in ``data``; ``text`` is the number of each word's text.
+    ``start`` and ``end`` are byte positions in ``data``, which text ``i`` fills from ``offsets[i]`` on; ``text`` is the number of each word's text.
     """
 
     hashes: np.ndarray
@@ -58,6 +58,7 @@ class Words:
     start: np.ndarray
     end: np.ndarray
     data: np.ndarray
+    offsets: np.ndarray
     sums: np.ndarray
 
     @property
@@ -84,7 +85,7 @@ def hash_words(data: np.ndarray, offsets: np.ndarray, separators: bytes = SPACES
     end = np.flatnonzero(inside[:-1] & (~inside[1:] | edge))
     sums = np.zeros(len(data) + 1, dtype=np.uint64)
     np.cumsum(_LETTERS[data] * _power_table(_BASE, len(data) + 1)[: len(data)], out=sums[1:])
-    words = Words(np.empty(0), np.searchsorted(start, offsets), start, end, data, sums)
+    words = Words(np.empty(0), np.searchsorted(start, offsets), start, end, data, offsets, sums)
     words.hashes = words._hash(start, end)
     return words
 
