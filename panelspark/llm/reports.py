@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from panelspark.llm.decontaminate import benchmark_overlaps
 from panelspark.llm.packing import pack_documents
+from panelspark.llm.personal_data import KINDS, PATTERNS, personal_spans
 from panelspark.llm.shingle_join import similar_groups
 from panelspark.llm.token_counts import token_counts
 from panelspark.session import run_dir
@@ -38,3 +39,18 @@ def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
     return benchmark_overlaps(
         spark.read.parquet(f"{folder}/documents.parquet"), spark.read.parquet(f"{folder}/benchmark.parquet")
     )
+
+
+def personal_data_in_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Places of personal data and revealing terms in all documents."""
+    found = personal_spans(spark.read.parquet(f"{folder}/documents.parquet"))
+    names = F.array(*map(F.lit, KINDS))
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", names[s["kind"]], s["start"], s["end"])), ",")
+    of_kind = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == KINDS.index(kind))).cast("long")
+    base = F.filter("spans", lambda s: s["kind"] < len(PATTERNS))
+    return found.select(
+        "doc_id",
+        *(of_kind(kind).alias(f"n_{kind}") for kind in PATTERNS),
+        F.sha2(listed(base), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
