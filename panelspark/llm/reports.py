@@ -4,17 +4,27 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelspark.llm.decontaminate import benchmark_overlaps
+from panelspark.llm.language_model import fit_language_model
+from panelspark.llm.nearest import nearest
 from panelspark.llm.packing import pack_documents
 from panelspark.llm.personal_data import KINDS, PATTERNS, personal_spans
+from panelspark.llm.quality import fit_rules
+from panelspark.llm.sharding import shard_documents
 from panelspark.llm.shingle_join import similar_groups
 from panelspark.llm.token_counts import token_counts
+from panelspark.llm.toxicity import fit_toxicity
 from panelspark.session import run_dir
 
 
+def _held_out(parts: int, part: int) -> Column:
+    """Whether a document is kept from training, by its id."""
+    return F.crc32(F.col("doc_id").cast("string")) % parts == part
+
+
 def near_equal_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share 90% of their three-word shingles."""
     docs = spark.read.parquet(f"{folder}/documents.parquet")
@@ -54,3 +64,43 @@ def personal_data_in_documents(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(listed(base), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
     )
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """The shard of each document, with at most 64 MB of text in a shard."""
+    return shard_documents(spark.read.parquet(f"{folder}/documents.parquet"))
+
+
+def document_log_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    """Scores of all documents by a language model of six sevenths of them."""
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    held_out = _held_out(7, 2)
+    model = fit_language_model(docs.where(~F.coalesce(held_out, F.lit(False))))
+    return model.score(docs).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score"
+    )
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest vectors to every hundredth one."""
+    rows = spark.read.parquet(f"{folder}/embeddings.parquet")
+    return nearest(rows.where("vec_id % 100 = 0"), rows)
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Probability that a document is toxic, learned from four fifths of the labels, and its most toxic clause."""
+    docs, labels = (spark.read.parquet(f"{folder}/{name}.parquet") for name in ("documents", "labels"))
+    held_out = _held_out(5, 0)
+    model = fit_toxicity(docs, labels.where(~held_out))
+    found = docs.select("doc_id", model.lexicon.column(F.col("text")).alias("features"))
+    found = found.select("doc_id", held_out.alias("held_out"), model.score(F.col("features")).alias("score"), "features.clause")
+    return found.select("doc_id", "held_out", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "clause")
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Probability that a document is of good quality, learned from four fifths of the labels."""
+    docs, labels = (spark.read.parquet(f"{folder}/{name}.parquet") for name in ("documents", "labels"))
+    held_out = _held_out(5, 0)
+    model = fit_rules(docs, labels.where(~held_out))
+    found = docs.select("doc_id", held_out.alias("held_out"), model.score(F.col("text")).alias("score"))
+    return found.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
