@@ -8,9 +8,13 @@ from pyspark.sql import types as T
 
 
 def round_half_up(c, digits: int):
-    """floor(x * 10^d + 0.5) / 10^d, the rounding the reports use on every engine."""
+    """floor(x * 10^d + 0.5) / 10^d, the rounding the reports use on every engine.
+
+    Values too large to have that many decimals in a double stay as they are.
+    """
     scale = float(10**digits)
-    return F.floor(c * F.lit(scale) + F.lit(0.5)) / F.lit(scale)
+    rounded = F.floor(c * F.lit(scale) + F.lit(0.5)) / F.lit(scale)
+    return F.when(F.abs(c) < F.lit(2.0**52 / scale), rounded).otherwise(c)
 
 
 def round_doubles(df: DataFrame, digits: int = 6, overrides: dict[str, int] | None = None) -> DataFrame:

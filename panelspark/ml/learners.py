@@ -92,21 +92,23 @@ def model_input(matrix: DataFrame) -> DataFrame:
     return matrix.withColumn("features", array_to_vector(arr))
 
 
-# Rows per partition of a training table. Tree learners run several jobs per
-# round, so tiny partitions only add scheduling cost; large tables still spread
-# over many partitions.
+# Rows per partition of a large training table, and the fewest worth a partition
+# of their own while there are no more than ``SOME_PARTITIONS``.
 ROWS_PER_PARTITION = 500_000
+FEWEST_ROWS, SOME_PARTITIONS = 5_000, 64
 
 
 def fit(pipeline: Pipeline, matrix: DataFrame) -> PipelineModel:
-    """Fit ``pipeline`` on a feature matrix (``features`` array, ``label``).
+    """Fit ``pipeline`` on a feature matrix (``ID``, ``features`` array, ``label``).
 
-    The input is repartitioned to about ``ROWS_PER_PARTITION`` rows per
-    partition and kept in memory (spilling to disk) for the learner's passes.
+    Learners that sample rows depend on their order and partitions, so both follow
+    from the ids and the row count alone: the same rows give the same model however
+    they arrive. The input is kept in memory (spilling to disk) for the learner's passes.
     """
     data = model_input(matrix)
     n = data.count()
-    data = data.repartition(max(1, -(-n // ROWS_PER_PARTITION))).persist()
+    parts = max(1, -(-n // ROWS_PER_PARTITION), min(SOME_PARTITIONS, n // FEWEST_ROWS))
+    data = data.repartition(parts, ID).sortWithinPartitions(ID).persist()
     try:
         return pipeline.fit(data)
     finally:

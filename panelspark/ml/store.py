@@ -17,13 +17,15 @@ from panelspark.ml.learners import fit
 from panelspark.session import path_exists, shared_dir
 
 DONE = "_COMPLETE"
+#: Raised when features or fits are computed in another way, so that older saved ones are not used.
+VERSION = 2
 
 
 def fingerprint(df: DataFrame) -> str:
     """Order-independent digest of a table's rows and schema (one aggregate pass)."""
     cols = [F.col(f"`{c}`") for c in df.columns]
     row = df.agg(F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64(*cols) % (1 << 40)).alias("h")).collect()[0]
-    text = f"{df.schema.simpleString()}|{row['n']}|{row['h']}"
+    text = f"{VERSION}|{df.schema.simpleString()}|{row['n']}|{row['h']}"
     return hashlib.sha1(text.encode()).hexdigest()[:20]
 
 

@@ -7,25 +7,15 @@ from pyspark.sql import functions as F
 
 from panelspark.schema import ID, LABEL
 
-# Largest side table, in rows, that is broadcast to every task; larger ones are
-# joined by a shuffle instead.
-BROADCAST_MAX_ROWS = 2_000_000
 
-
-def join_small(
-    df: DataFrame, small: DataFrame, keys: list[str], how: str = "inner",
-    max_rows: int = BROADCAST_MAX_ROWS,
-) -> DataFrame:
+def join_small(df: DataFrame, small: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
     """Join ``df`` with a side table that is usually small (an aggregate).
 
-    The side table is materialised once and counted. Up to ``max_rows`` rows it is
-    broadcast, so the large side is not shuffled; beyond that the join falls back
-    to a shuffle join planned by Spark.
+    The side table is computed once and kept, so Spark knows its size in bytes and
+    broadcasts it only below ``spark.sql.autoBroadcastJoinThreshold``.
     """
     small = small.persist()
-    if small.count() <= max_rows:
-        return df.join(F.broadcast(small), keys, how)
-    small.unpersist()
+    small.count()
     return df.join(small, keys, how)
 
 

@@ -129,18 +129,19 @@ def macd_volume(df: DataFrame, window_1: int = 10, window_2: int = 20,
 def golden_cross(df: DataFrame, short_window: int = 5, long_window: int = 20,
                  partition_by=(STOCK,), order_by=tuple(STOCK_ORDER)) -> tuple[DataFrame, list[str]]:
     """GOLDEN_CROSS: the short EMA rises above the long one on this row after being at or below it."""
+    # Spark column names ignore case, so the helper columns differ by more than that.
     df = df.withColumns(
         {
-            "_f": row_mean([ret(i) for i in range(1, short_window + 1)]),
-            "_s": row_mean([ret(i) for i in range(1, long_window + 1)]),
+            "_short_mean": row_mean([ret(i) for i in range(1, short_window + 1)]),
+            "_long_mean": row_mean([ret(i) for i in range(1, long_window + 1)]),
         }
     )
-    df = ema(df, "_f", short_window, "_S", partition_by, order_by)
-    df = ema(df, "_s", long_window, "_L", partition_by, order_by)
+    df = ema(df, "_short_mean", short_window, "_short_ema", partition_by, order_by)
+    df = ema(df, "_long_mean", long_window, "_long_ema", partition_by, order_by)
     w = Window.partitionBy(*partition_by).orderBy(*order_by)
-    cross = (F.col("_S") > F.col("_L")) & (F.lag("_S").over(w) <= F.lag("_L").over(w))
+    cross = (F.col("_short_ema") > F.col("_long_ema")) & (F.lag("_short_ema").over(w) <= F.lag("_long_ema").over(w))
     df = df.withColumn("GOLDEN_CROSS", F.coalesce(cross, F.lit(False)))
-    return df.drop("_f", "_s", "_S", "_L"), ["GOLDEN_CROSS"]
+    return df.drop("_short_mean", "_long_mean", "_short_ema", "_long_ema"), ["GOLDEN_CROSS"]
 
 
 def _stock_median(c: str) -> Column:

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelspark.functions.report import round_doubles
 from panelspark.schema import PANEL_COLS, RESTATED_AT
 from panelspark.session import run_dir
 from panelspark.sources.ingest import ingest_panel, read_panel_table, upsert_panel
@@ -15,7 +14,7 @@ def panel_ingest_validate(spark: SparkSession, base: str) -> DataFrame:
     """Validate the training delivery: clean panel table out, conflicting rows to quarantine."""
     root = run_dir(spark, "ingest")
     clean = ingest_panel(read_table(spark, base, TRAIN), f"{root}/panel", f"{root}/quarantine")
-    return round_doubles(clean.select(*PANEL_COLS))
+    return clean.select(*PANEL_COLS)
 
 
 def panel_corrections_upsert(spark: SparkSession, base: str) -> DataFrame:
@@ -23,4 +22,4 @@ def panel_corrections_upsert(spark: SparkSession, base: str) -> DataFrame:
     table = f"{run_dir(spark, 'panel')}/table"
     upsert_panel(spark, table, read_table(spark, base, TRAIN))
     upsert_panel(spark, table, read_table(spark, base, CORRECTIONS))
-    return round_doubles(read_panel_table(spark, table).select(*PANEL_COLS, RESTATED_AT))
+    return read_panel_table(spark, table).select(*PANEL_COLS, RESTATED_AT)

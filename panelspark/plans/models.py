@@ -32,7 +32,7 @@ from panelspark.plans.features import (
     train_feature_build,
 )
 from panelspark.schema import DATE, ID, LABEL, RET_COLS
-from panelspark.session import run_dir
+from panelspark.session import materialize, run_dir
 from panelspark.sources.panel import TEST, TRAIN, load_labels, load_panel, read_table
 from panelspark.sources.predictions import write_predictions
 
@@ -226,6 +226,29 @@ def holdout_validation_run(spark: SparkSession, base: str, learner: str = "neura
     return out.select(F.lit(learner).alias("learner"), "n_train", "n_holdout", "accuracy")
 
 
+def forest_cross_validation(spark: SparkSession, base: str) -> DataFrame:
+    """Four-fold accuracy of the random forest with folds by row and by day; shared days flatter the former."""
+    matrix = train_matrix(spark, base, [DATE])
+
+    def scheme(name: str, fold_key: str) -> DataFrame:
+        fitter = _fitter(f"{_train_key(spark, base)}-{fold_key}")
+        metrics, _ = cross_validate(learners.learner("random_forest"), matrix, 4, fold_key, fitter)
+        return metrics.select(F.lit(name).alias("scheme"), *metrics.columns)
+
+    return scheme("row", ID).unionByName(scheme("day", DATE))
+
+
+def daily_forest_submission(spark: SparkSession, base: str, out_path: str | None = None) -> DataFrame:
+    """Score the test rows with the saved random forest, submit each day's better half as up, and write ``ID,RET``."""
+    fitted(spark, base, "random_forest")  # saved here, and read back below
+    days = load_panel(spark, base, TEST, None).select(ID, DATE)
+    scored = learners.predictions(fitted(spark, base, "random_forest"), test_matrix(spark, base)).join(days, ID)
+    cut = median_cut(scored, "probability", [DATE], out=LABEL).select(ID, DATE, "probability", LABEL)
+    cut = materialize(cut, "daily-forest")
+    write_predictions(cut.withColumn("prediction", F.col(LABEL)), out_path or run_dir(spark, "submission"))
+    return cut
+
+
 def model_search(spark: SparkSession, base: str, time_limit: float = 3600.0) -> DataFrame:
     """Fit each preset on 80% (stratified), score the 20% with the median cut, within a time budget.
 

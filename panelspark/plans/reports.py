@@ -316,7 +316,7 @@ def feature_matrix(spark: SparkSession, base: str) -> DataFrame:
 def momentum_above_sector_mean(spark: SparkSession, base: str) -> DataFrame:
     """Per day, stocks whose 14-day momentum beats their sector's mean latest return."""
     kept, _ = drop_all_missing(_rows(spark, base))
-    filled = impute_median(kept)
+    filled = impute_median(kept, RET_COLS[:14])
     df, _ = returns.momentum(filled)
     df, _ = groups.conditional(df, shifts=1, statistics="mean")
     df = df.where(F.col("MOMENTUM") > F.col("RET_1_SECTOR_DATE_MEAN"))
