@@ -3,10 +3,11 @@
 A document is the set of its distinct word shingles. The set is cut into blocks by
 hash range, and each block is XOR-hashed to a 64-bit parity word. One differing
 shingle changes one block at most, so the number of differing blocks is a lower
-bound of the symmetric difference. Two sets with Jaccard similarity ``t`` differ in
-at most ``(1 - t) / (1 + t)`` of their summed sizes; with two blocks more than that
-in each size band, similar sets agree in at least two blocks. Candidates are joined
-on equal blocks and verified on the full sets, so the links are exact.
+bound of the symmetric difference. Similar sets of one size band differ in ``d``
+shingles at most, and so agree in all blocks but ``d``. If both keep only the first
+``d + 1`` of their blocks in an order that follows from the blocks themselves, they
+still share one. The fullest blocks come first, as they tell most. Candidates are
+joined on equal blocks and verified on the full sets, so the links are exact.
 
 A group of copies is never expanded into pairs. Equal sets collapse first; in a
 block shared by many sets, each is compared with the block's smallest and largest
@@ -32,7 +33,9 @@ from panelspark.llm.words import mix, text_chunks, windows
 from panelspark.session import materialize
 
 #: Each size band ends at this multiple of its start.
-BAND_RATIO = 1.3
+BAND_RATIO = 1.6
+#: Blocks for each block that becomes a join key.
+SPARE_BLOCKS = 1.5
 #: 64-bit words of the bitwise parity sketch.
 SKETCH_WORDS = 8
 
@@ -67,21 +70,17 @@ def document_shingles(hashes: np.ndarray, size: int) -> np.ndarray:
 
 
 def block_keys(shingles: np.ndarray, bands: Bands) -> np.ndarray:
-    """Join keys of a sorted shingle set: one for each band it joins and each block with shingles.
-
-    A block without shingles says little, so it gives a key only where two or more
-    are empty: similar sets agree in two blocks, and with one empty the other serves.
-    """
+    """Join keys of a sorted shingle set: its fullest blocks, for each band it joins."""
     keys = []
     for band in bands.joined_by(len(shingles)):
         if allowed := bands.differences(band):
-            blocks = allowed + 2
-            block = ((shingles >> np.uint64(32)) * np.uint64(blocks)) >> np.uint64(32)
-            first = np.flatnonzero(np.diff(block, prepend=np.uint64(blocks)))
+            blocks = ceil(SPARE_BLOCKS * (allowed + 1))
+            block = (((shingles >> np.uint64(32)) * np.uint64(blocks)) >> np.uint64(32)).astype(np.int64)
+            first = np.flatnonzero(np.diff(block, prepend=-1))
             parity = np.zeros(blocks, dtype=np.uint64)
-            parity[block[first].astype(np.int64)] = np.bitwise_xor.reduceat(mix(shingles), first)
-            names = np.arange(blocks, dtype=np.uint64) + np.uint64(band << 40)
-            keys.append(mix(parity + mix(names))[(parity != 0) | (np.count_nonzero(parity) < blocks - 1)])
+            parity[block[first]] = np.bitwise_xor.reduceat(mix(shingles), first)
+            key = mix(parity + mix(np.arange(blocks, dtype=np.uint64) + np.uint64(band << 40)))
+            keys.append(key[np.lexsort((key, -np.bincount(block, minlength=blocks)))[: allowed + 1]])
     return np.concatenate(keys) if keys else np.empty(0, dtype=np.uint64)
 
 
@@ -139,18 +138,17 @@ def _shingle_arrays(texts: DataFrame, size: int) -> DataFrame:
     return texts.mapInArrow(rows, "id long, shingles array<long>")
 
 
-def _similar(pairs: DataFrame, shingles: DataFrame, similarity: Fraction) -> DataFrame:
-    """The pairs ``a, b`` whose full sets reach the similarity."""
+def _similar(pairs: DataFrame, texts: DataFrame, size: int, similarity: Fraction, scratch: Scratch, name: str) -> DataFrame:
+    """The pairs ``a, b`` whose full sets reach the similarity; ``texts`` are all ``id, text`` rows."""
+    pairs = scratch.save(pairs, f"{name}-pairs")
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    shingles = scratch.save(_shingle_arrays(texts.join(ids, "id", "left_semi"), size), f"{name}-shingles")
     left = shingles.select(F.col("id").alias("a"), F.col("shingles").alias("of_a"))
     right = shingles.select(F.col("id").alias("b"), F.col("shingles").alias("of_b"))
     common = F.size(F.array_intersect("of_a", "of_b"))
     union = F.size("of_a") + F.size("of_b") - common
-    return (
-        pairs.join(left, "a")
-        .join(right, "b")
-        .where(common * similarity.denominator >= union * similarity.numerator)
-        .select("a", "b")
-    )
+    links = pairs.join(left, "a").join(right, "b").where(common * similarity.denominator >= union * similarity.numerator)
+    return scratch.save(links.select("a", "b"), f"{name}-links")
 
 
 def _within_bound(similarity: Fraction) -> F.Column:
@@ -186,8 +184,10 @@ def similar_groups(
         sets = scratch.save(_sets(docs, id_col, text_col, shingle_words, exact), "sets")
         some = sets.where("n_shingles > 0")
         named = scratch.save(some.groupBy("print").agg(F.min("id").alias("rep")), "named")
-        chosen = some.withColumn("rep", F.col("id")).join(named, ["print", "rep"], "left_semi").dropDuplicates(["print"])
-        keyed = scratch.save(chosen.select("rep", "keys"), "chosen").select(F.explode("keys").alias("key"), "rep")
+        copies = some.select("id", "print").join(named, "print").where("id <> rep")
+        copies = scratch.save(copies.distinct(), "copies")
+        chosen = some.join(copies, ["id", "print"], "left_anti")
+        keyed = chosen.select(F.explode("keys").alias("key"), F.col("id").alias("rep"))
         shared = scratch.save(
             keyed.groupBy("key").agg(F.min("rep").alias("low"), F.max("rep").alias("high")).where("low < high"), "shared"
         )
@@ -195,9 +195,8 @@ def similar_groups(
         ends = met.select(F.explode(F.array("low", "high")).alias("a"), F.col("rep").alias("b")).where("a <> b")
         ends = ends.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
-        ids = met.select(F.col("rep").alias("id")).distinct()
         texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
-        shingles = scratch.save(_shingle_arrays(texts.join(ids, "id", "left_semi"), shingle_words), "shingles")
+        ids = met.select(F.col("rep").alias("id")).distinct()
         sketches = sets.join(ids, "id", "left_semi").select("id", "n_shingles", "sketch")
         near = (
             ends.join(sketches.alias("x"), F.col("a") == F.col("x.id"))
@@ -206,7 +205,7 @@ def similar_groups(
             .select("a", "b")
             .distinct()
         )
-        links = scratch.save(_similar(near, shingles, exact), "links")
+        links = _similar(near, texts, shingle_words, exact, scratch, "near")
         first = components(links, scratch, "first")
 
         placed = met.select("key", "rep").join(first, F.col("rep") == F.col("node"), "left")
@@ -226,9 +225,8 @@ def similar_groups(
             .select(F.col("x.rep").alias("a"), F.col("y.rep").alias("b"))
             .distinct()
         )
-        all_links = links.unionByName(_similar(more, shingles, exact))
-        same_set = some.join(named, "print").where("id <> rep").select(F.col("id").alias("a"), F.col("rep").alias("b"))
-        final = components(all_links.unionByName(same_set), scratch, "final")
+        all_links = links.unionByName(_similar(more, texts, shingle_words, exact, scratch, "more"))
+        final = components(all_links.unionByName(copies.select(F.col("id").alias("a"), F.col("rep").alias("b"))), scratch, "final")
         out = sets.join(final, F.col("id") == F.col("node"), "left").select(
             F.col("id").alias(id_col), "n_shingles", F.coalesce("component", "id").alias("component_id")
         )

@@ -74,3 +74,10 @@ def test_empty_table_and_clashing_columns(spark):
     assert groups(spark, []) == []
     docs = spark.createDataFrame([(1, "a b c", 7, 8), (2, "a b c", 7, 8)], "doc_id long, text string, rep long, id long")
     assert sorted(map(tuple, similar_groups(docs).collect())) == [(1, 1, 1), (2, 1, 1)]
+
+
+def test_one_id_with_two_texts_connects_both(spark):
+    words = [f"w{i}" for i in range(60)]
+    first, second = " ".join(words[:30]), " ".join(words[30:])
+    rows = [(1, first), (2, first), (2, second), (3, second + " end"), (4, "else where")]
+    assert [(i, c) for i, _, c in groups(spark, rows)] == [(1, 1), (2, 1), (2, 1), (3, 1), (4, 4)]
