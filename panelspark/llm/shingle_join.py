@@ -33,9 +33,9 @@ from panelspark.llm.words import mix, text_chunks, windows
 from panelspark.session import materialize
 
 #: Each size band ends at this multiple of its start.
-BAND_RATIO = 1.6
-#: Blocks for each block that becomes a join key.
-SPARE_BLOCKS = 1.5
+BAND_RATIO = 2
+#: Blocks for each one that becomes a join key of a band's largest set.
+SPARE_BLOCKS = 1.2
 #: 64-bit words of the bitwise parity sketch.
 SKETCH_WORDS = 8
 
@@ -52,14 +52,21 @@ class Bands:
             self.starts.append(max(self.starts[-1] + 1, int(self.starts[-1] * BAND_RATIO)))
         return int(np.searchsorted(self.starts, size, "right")) - 1
 
-    def joined_by(self, size: int) -> range:
-        """Bands in which a set of this size looks for partners: a pair meets in the band of its smaller set."""
-        return range(self.of(ceil(size * self.similarity)), self.of(size) + 1)
+    def most_different(self, one: int, other: int) -> int:
+        """The most shingles by which similar sets of these sizes can differ."""
+        return int((one + other) * (1 - self.similarity) / (1 + self.similarity))
 
-    def differences(self, band: int) -> int:
-        """The most shingles by which a similar pair of this band can differ."""
-        self.of(self.starts[band])
-        return int((self.starts[band + 1] - 1) * (1 / self.similarity - 1))
+    def joined_by(self, size: int) -> Iterator[tuple[int, int, int]]:
+        """Bands in which a set of this size looks for partners, their numbers of blocks, and the differences it allows.
+
+        A pair meets in the band of its smaller set.
+        """
+        own = self.of(size)
+        for band in range(self.of(ceil(size * self.similarity)), own + 1):
+            largest = self.starts[band + 1] - 1
+            partner = int(size / self.similarity) if band == own else largest
+            blocks = ceil(SPARE_BLOCKS * (self.most_different(largest, int(largest / self.similarity)) + 1))
+            yield band, blocks, self.most_different(size, partner)
 
 
 def document_shingles(hashes: np.ndarray, size: int) -> np.ndarray:
@@ -72,9 +79,8 @@ def document_shingles(hashes: np.ndarray, size: int) -> np.ndarray:
 def block_keys(shingles: np.ndarray, bands: Bands) -> np.ndarray:
     """Join keys of a sorted shingle set: its fullest blocks, for each band it joins."""
     keys = []
-    for band in bands.joined_by(len(shingles)):
-        if allowed := bands.differences(band):
-            blocks = ceil(SPARE_BLOCKS * (allowed + 1))
+    for band, blocks, allowed in bands.joined_by(len(shingles)):
+        if allowed:
             block = (((shingles >> np.uint64(32)) * np.uint64(blocks)) >> np.uint64(32)).astype(np.int64)
             first = np.flatnonzero(np.diff(block, prepend=-1))
             parity = np.zeros(blocks, dtype=np.uint64)
