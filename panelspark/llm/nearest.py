@@ -9,15 +9,20 @@ Each task keeps the best of each query, and these short lists are merged.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from panelspark.llm.scratch import Scratch
+from panelspark.session import materialize
+
 #: Queries sent to the workers at a time, by components; more queries take more scans.
 BLOCK_COMPONENTS = 1 << 22
-TILE_ROWS = 2048
+#: Rows and queries of one tile of products, which bound a task's memory however many queries a block has.
+TILE_ROWS, TILE_QUERIES = 2048, 1024
 #: Pairs computed in double precision at a time.
 EXACT_PAIRS = 1 << 16
 #: Allowance for rounding in the bounds, relative to the vectors' lengths.
@@ -36,6 +41,7 @@ class Coded:
         self.square = (codes**2).sum(axis=1) * self.scale**2
         self.error += ROUNDING * np.sqrt(self.square)
 
+    @cached_property
     def wide(self) -> np.ndarray:
         """Codes in the smallest float type that holds every product sum exactly."""
         return self.codes.astype(np.float32 if self.codes.shape[1] * 127**2 < 1 << 24 else np.float64)
@@ -45,13 +51,13 @@ class Best:
     """The ``k`` nearest rows so far of each query; ties go to the smaller id."""
 
     def __init__(self, queries: Coded, k: int) -> None:
-        self.queries, self.codes, self.k = queries, queries.wide(), k
+        self.queries, self.codes, self.k = queries, queries.wide, k
         self.query, self.ids, self.score = (np.empty(0, t) for t in (np.int64, np.int64, np.float64))
         self.reach = np.full(len(queries.ids), np.inf)
 
     def see(self, rows: Coded) -> None:
         q = self.queries
-        product = (self.codes @ rows.wide().T).astype(np.float64) * q.scale[:, None] * rows.scale
+        product = (self.codes @ rows.wide.T).astype(np.float64) * q.scale[:, None] * rows.scale
         about = np.sqrt(np.maximum(q.square[:, None] + rows.square - 2 * product, 0))
         slack = q.error[:, None] + rows.error
         own = q.ids[:, None] == rows.ids
@@ -95,6 +101,37 @@ def _matrices(ids: np.ndarray, vectors: pa.Array) -> Iterator[Coded]:
             yield Coded(ids[part], values[first[part][:, None] + np.arange(size)])
 
 
+def _query_tiles(queries: DataFrame) -> list[Coded]:
+    """A block of queries, in tiles of vectors of one length."""
+    by_length: dict[int, list] = {}
+    for row in sorted(map(tuple, queries.collect())):
+        by_length.setdefault(len(row[1]), []).append(row)
+    tiles = [own[at : at + TILE_QUERIES] for own in by_length.values() for at in range(0, len(own), TILE_QUERIES)]
+    return [Coded(np.array([i for i, _ in x], np.int64), np.array([v for _, v in x])) for x in tiles]
+
+
+def _nearest_to_block(queries: DataFrame, rows: DataFrame, k: int) -> DataFrame:
+    """The ``k`` nearest of ``rows`` to each of a bounded block of queries."""
+    shared = rows.sparkSession.sparkContext.broadcast(_query_tiles(queries))
+
+    def best(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lists = [Best(q, k) for q in shared.value]
+        for batch in batches:
+            for tile in _matrices(np.asarray(batch.column(0)), batch.column(1)):
+                for x in lists:
+                    if x.codes.shape[1] == tile.codes.shape[1]:
+                        x.see(tile)
+        for x in lists:
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(x.queries.ids[x.query]), pa.array(x.ids), pa.array(x.score)], ["query_id", "vec_id", "score"]
+            )
+
+    found = rows.mapInArrow(best, "query_id long, vec_id long, score double")
+    order = Window.partitionBy("query_id").orderBy("score", "vec_id")
+    ranked = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    return ranked.select("query_id", "rank", "vec_id", "score")
+
+
 def nearest(
     queries: DataFrame, rows: DataFrame, k: int = 10, id_col: str = "vec_id", vector_col: str = "embedding"
 ) -> DataFrame:
@@ -106,33 +143,13 @@ def nearest(
     ones too; of queries with one id, the smallest vector asks. Ties go to the
     smaller id. Empty tables give an empty result; other columns are ignored.
     """
-    spark = rows.sparkSession
-    asked = _valid(queries, id_col, vector_col).groupBy("id").agg(F.min("vector").alias("vector"))
-    size = asked.agg(F.sum(F.size("vector"))).first()[0] or 0
-    blocks = 1 + 2 * size // BLOCK_COMPONENTS
-    found = None
-    for block in range(blocks):
-        own = sorted(map(tuple, asked.where(F.pmod(F.xxhash64("id"), F.lit(blocks)) == block).collect()))
-        by_length: dict[int, list] = {}
-        for row in own:
-            by_length.setdefault(len(row[1]), []).append(row)
-        shared = spark.sparkContext.broadcast(
-            [Coded(np.array([i for i, _ in x], np.int64), np.array([v for _, v in x])) for x in by_length.values()]
-        )
-
-        def best(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            lists = {q.vectors.shape[1]: Best(q, k) for q in shared.value}
-            for batch in batches:
-                for tile in _matrices(np.asarray(batch.column(0)), batch.column(1)):
-                    if tile.vectors.shape[1] in lists:
-                        lists[tile.vectors.shape[1]].see(tile)
-            for x in lists.values():
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(x.queries.ids[x.query]), pa.array(x.ids), pa.array(x.score)], ["query_id", "vec_id", "score"]
-                )
-
-        part = _valid(rows, id_col, vector_col).mapInArrow(best, "query_id long, vec_id long, score double")
-        found = part if found is None else found.unionByName(part)
-    order = Window.partitionBy("query_id").orderBy("score", "vec_id")
-    ranked = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
-    return ranked.select("query_id", "rank", "vec_id", "score")
+    with Scratch(rows.sparkSession, "nearest") as scratch:
+        asked = _valid(queries, id_col, vector_col).groupBy("id").agg(F.min("vector").alias("vector"))
+        asked = scratch.save(asked, "queries")
+        size = asked.agg(F.sum(F.size("vector"))).first()[0] or 0
+        blocks = 1 + 2 * size // BLOCK_COMPONENTS
+        for block in range(blocks):
+            own = asked.where(F.pmod(F.xxhash64("id"), F.lit(blocks)) == block)
+            scratch.save(_nearest_to_block(own, _valid(rows, id_col, vector_col), k), f"found/block={block}")
+        found = rows.sparkSession.read.parquet(f"{scratch.path}/found")
+        return materialize(found.select("query_id", "rank", "vec_id", "score"), "nearest")

@@ -41,3 +41,13 @@ def test_few_rows_repeats_and_other_lengths(spark):
     assert sorted(map(tuple, found)) == [(0, 1, 1, 1.0), (0, 2, 1, 1.0)]
     assert nearest(table.limit(0), table).count() == 0
     assert nearest(table, table.limit(0)).count() == 0
+
+
+def test_blocks_and_tiles_of_queries_change_nothing(spark, monkeypatch):
+    vectors = np.random.default_rng(5).normal(size=(300, 8)).tolist()
+    table = spark.createDataFrame(list(enumerate(vectors)), SCHEMA)
+    whole = sorted(map(tuple, nearest(table, table, k=3).collect()))
+    monkeypatch.setattr("panelspark.llm.nearest.BLOCK_COMPONENTS", 1600)
+    monkeypatch.setattr("panelspark.llm.nearest.TILE_QUERIES", 7)
+    assert sorted(map(tuple, nearest(table, table, k=3).collect())) == whole
+    assert len(whole) == 900
