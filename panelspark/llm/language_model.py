@@ -3,14 +3,16 @@
 Word counts are exact. Counts of word pairs are rounded down to powers of two, and a
 pair of level ``n`` is entered in the filter ``n`` times, as (pair, 1) to (pair, n).
 Its count is read back by asking for one level after the other until one is missing.
-The filter and the commonest words go to the workers and have a fixed largest size;
-counts of rarer words are joined.
+The filter grows with the corpus. It is cut into segments, each pair lying in one, and
+goes to the workers in blocks of bounded size: every block adds the gains of its pairs to
+the scores. The commonest words go to the workers too; counts of rarer words are joined.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -24,8 +26,8 @@ from panelspark.session import materialize
 
 #: The most words whose counts are sent to the workers.
 COMMON_WORDS = 1 << 20
-#: The most bytes of the filter. Pairs below the count at which it would be larger are not entered.
-FILTER_BYTES = 64 << 20
+#: Bytes of the filter that are sent to the workers at a time, if a segment is not larger.
+BLOCK_BYTES = 64 << 20
 #: Pairs seen once say little; none is entered at any size.
 LEAST_PAIR_COUNT = 2
 #: Weight of the word's own frequency against its count after the word before.
@@ -48,20 +50,17 @@ def pairs_of(tokens: np.ndarray) -> np.ndarray:
 
 
 class PairFilter:
-    """Segments of a log-frequency Bloom filter: bits of all segments and where each begins."""
+    """Consecutive segments of a log-frequency Bloom filter, from segment ``low`` of ``total`` on."""
 
-    def __init__(self, segments: list[np.ndarray]) -> None:
+    def __init__(self, segments: list[np.ndarray], low: int = 0, total: int | None = None) -> None:
         self.bits = np.concatenate(segments)
         self.first = np.cumsum([0, *map(len, segments)])
+        self.low, self.total = low, total or len(segments)
 
     @staticmethod
-    def build(rest: np.ndarray, counts: np.ndarray, most_bytes: int) -> np.ndarray:
-        """The bits of one segment; the rarest pairs stay out if it would exceed ``most_bytes``."""
+    def build(rest: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """The bits of one segment."""
         levels = np.log2(counts).astype(np.int64) + 1
-        floor = 2
-        while levels[levels >= floor].sum() * BITS_AN_ENTRY > 8 * most_bytes:
-            floor += 1
-        rest, levels = rest[levels >= floor], levels[levels >= floor]
         size = max(8, int(levels.sum()) * BITS_AN_ENTRY // 8)
         bits = np.zeros(8 * size, dtype=bool)
         for level in range(1, levels.max(initial=0) + 1):
@@ -73,19 +72,25 @@ class PairFilter:
 
     def counts(self, pairs: np.ndarray) -> np.ndarray:
         """The lower end of each pair's count, 0 if it is not held."""
-        segments = len(self.first) - 1
-        out, left, level = np.zeros(len(pairs)), np.arange(len(pairs)), 0
-        segment, rest = split_pair(pairs, segments)
-        base, bits = self.first[segment] * 8, (np.diff(self.first) * 8).astype(np.uint64)[segment]
+        segment = split_pair(pairs, self.total)[0] - self.low
+        inside = np.flatnonzero((segment >= 0) & (segment < len(self.first) - 1))
+        distinct, place = np.unique(pairs[inside], return_inverse=True)
+        segment, rest = split_pair(distinct, self.total)
+        segment -= self.low
+        found, left, level = np.zeros(len(distinct)), np.arange(len(distinct)), 0
+        sizes = (np.diff(self.first) * 8).astype(np.uint64)
         while len(left):
             level += 1
             held, step = np.arange(len(left)), mix(rest[left] + np.uint64(level << 33))
             for _ in range(PROBES):  # most pairs fail at the first bit and are not asked for again
-                at = _place(step, bits[left[held]]) + base[left[held]]
+                own = segment[left[held]]
+                at = _place(step, sizes[own]) + self.first[own] * 8
                 hit = (self.bits[at >> 3] >> (at & 7).astype(np.uint8)) & 1 == 1
                 held, step = held[hit], mix(step[hit])
             left = left[held]
-            out[left] = 2.0 ** (level - 1)
+            found[left] = 2.0 ** (level - 1)
+        out = np.zeros(len(pairs))
+        out[inside] = np.where(found < LEAST_PAIR_COUNT, 0, found)[place]
         return out
 
 
@@ -100,13 +105,18 @@ def split_pair(pairs: np.ndarray, segments: int) -> tuple[np.ndarray, np.ndarray
 
 @dataclass
 class LanguageModel:
-    """Exact word counts (a table ``word, n``), their sums, and what the workers hold."""
+    """Exact word counts (a table ``word, n``), their sums, the commonest words, and the pair filter.
+
+    ``pairs`` is a table ``segment, bits``; ``blocks`` are the first segments of the
+    parts in which it is sent to the workers, and the number of segments.
+    """
 
     counts: DataFrame
     tokens: int
     distinct: int
     common: Broadcast
-    pairs: Broadcast
+    pairs: DataFrame
+    blocks: list[int]
 
     def score(self, docs: DataFrame) -> DataFrame:
         """``docs`` ids with ``n_tokens, n_known, base_score, score``.
@@ -114,58 +124,98 @@ class LanguageModel:
         ``base_score`` is the log10 probability by word counts plus one, ``score`` that
         of the model. A null text is empty and has its end as only token. Repeated rows
         stay repeated; an empty table gives an empty result; other columns are ignored.
+
+        The model's probability of a word is its share, times a weight that depends on
+        the word before, times a gain if the pair is held. So a text's score is a sum
+        over its words and one over its pairs, which blocks of the filter add to.
         """
-        total = float(self.tokens + self.distinct + 1)
-        common, pairs = self.common, self.pairs
+        total = F.lit(float(self.tokens + self.distinct + 1))
+        texts = docs.selectExpr("cast(doc_id as long) doc_id", "cast(text as string) text").selectExpr("*", "xxhash64(doc_id, text) key")
+        with Scratch(docs.sparkSession, "text-scores") as scratch:
+            seen = []
+            for block in range(len(self.blocks) - 1):
+                pairs = self._send(block)
+                part = texts.mapInArrow(self._sums(pairs, block == 0), _SUMS)
+                part = part.withColumns({"block": F.lit(block), "row": F.monotonically_increasing_id()})
+                seen.append(scratch.save(part, f"seen-{block}"))
+                pairs.unpersist()
+            parts = reduce(DataFrame.unionByName, seen)
+            rare = parts.select("block", "row", F.inline("rare")).join(self.counts, "word", "left")
+            count = F.coalesce("n", F.lit(0))
+            once = F.col("block") == 0
+            rare = rare.groupBy("block", "row").agg(
+                F.sum(((count > 0) & once).cast("long")).alias("more_known"),
+                F.sum(F.when(once, F.log10((count + 1) / total))).alias("more_base"),
+                F.sum(F.when(once, F.log10(SMOOTHING / (count + SMOOTHING)))).alias("more_weight"),
+                F.sum(F.log10(1 + F.least("pair", count) * total / (SMOOTHING * (count + 1)))).alias("more_gain"),
+            )
+            added = lambda name: F.col(name) + F.coalesce(f"more_{name}", F.lit(0))
+            parts = parts.join(rare, ["block", "row"], "left").select(
+                "block", "key", "doc_id", "n_tokens", *(added(name).alias(name) for name in ("known", "base", "weight", "gain"))
+            )
+            scored = parts.where(once)
+            if len(seen) > 1:
+                # repeated rows have one key and equal gains
+                later = parts.where(~once).groupBy("key", "block").agg(F.max("gain").alias("later")).groupBy("key").agg(F.sum("later").alias("later"))
+                scored = scored.join(later, "key", "left").withColumn("gain", F.col("gain") + F.coalesce("later", F.lit(0.0)))
+            scored = scored.select(
+                "doc_id",
+                "n_tokens",
+                F.col("known").alias("n_known"),
+                F.col("base").alias("base_score"),
+                (F.col("base") + F.col("weight") + F.col("gain")).alias("score"),
+            )
+            return materialize(scored, "text-scores")
+
+    def _send(self, block: int) -> Broadcast:
+        low, high = self.blocks[block : block + 2]
+        held = self.pairs.where(F.col("segment").between(low, high - 1)).collect()
+        parts = {r.segment: np.frombuffer(r.bits, np.uint8) for r in held}
+        empty = np.zeros(8, np.uint8)
+        pairs = PairFilter([parts.get(s, empty) for s in range(low, high)], low, self.blocks[-1])
+        return self.pairs.sparkSession.sparkContext.broadcast(pairs)
+
+    def _sums(self, pairs: Broadcast, every_word: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+        """Sums of each text over the pairs held, and over all words if ``every_word``; words not sent are listed."""
+        common, total = self.common, float(self.tokens + self.distinct + 1)
 
         def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             words_held, counts_held = common.value
             for batch in batches:
                 for row, words in text_chunks(batch.column(1)):
                     tokens, first = tokens_with_ends(words)
-                    count = look_up(words_held, counts_held, tokens)
-                    before = np.concatenate([look_up(words_held, counts_held, np.array([END])), count[:-1]])
-                    pair = np.zeros(len(tokens))
-                    asked = np.flatnonzero((count > 0) & (before > 0))
-                    distinct, place = np.unique(pairs_of(tokens)[asked], return_inverse=True)
-                    pair[asked] = np.minimum(pairs.value.counts(distinct)[place], np.minimum(count, before)[asked])
-                    known = count > 0
-                    word_share = (count + 1) / total
-                    base = np.where(known, np.log10(word_share), 0)
-                    weight = SMOOTHING / (before + SMOOTHING)
-                    model = np.where(known, np.log10(pair / (before + SMOOTHING) + weight * word_share), np.log10(weight))
+                    pair = pairs.value.counts(pairs_of(tokens))
+                    asked = np.arange(len(tokens)) if every_word else np.flatnonzero(pair)
+                    pair, count = pair[asked], look_up(words_held, counts_held, tokens[asked])
+                    known, texts = count > 0, len(first) - 1
+                    text = np.searchsorted(first, asked, "right") - 1
+                    sums = [
+                        np.where(known, np.log10((count + 1) / total), 0),
+                        np.log10(SMOOTHING / (count + SMOOTHING)),
+                        np.log10(1 + np.minimum(pair, count) * total / (SMOOTHING * (count + 1))),
+                    ]
                     rare = np.flatnonzero(~known)
-                    ends = np.searchsorted(rare, first).astype(np.int32)
+                    ends = np.searchsorted(text[rare], np.arange(texts + 1)).astype(np.int32)
+                    listed = pa.StructArray.from_arrays([pa.array(tokens[asked[rare]].view(np.int64)), pa.array(pair[rare])], ["word", "pair"])
                     yield pa.RecordBatch.from_arrays(
                         [
-                            batch.column(0).slice(row, len(first) - 1),
+                            batch.column(0).slice(row, texts),
+                            batch.column(2).slice(row, texts),
                             pa.array(np.diff(first)),
-                            pa.array(np.add.reduceat(known.astype(np.int64), first[:-1])),
-                            pa.array(np.add.reduceat(base, first[:-1])),
-                            pa.array(np.add.reduceat(model, first[:-1])),
-                            pa.ListArray.from_arrays(pa.array(ends), pa.array(tokens[rare].view(np.int64))),
+                            pa.array(np.bincount(text[known], minlength=texts)),
+                            *(pa.array(np.bincount(text, x, texts)) for x in sums),
+                            pa.ListArray.from_arrays(pa.array(ends), listed),
                         ],
-                        ["doc_id", "n_tokens", "n_known", "base_score", "score", "rare"],
+                        ["doc_id", "key", "n_tokens", "known", "base", "weight", "gain", "rare"],
                     )
 
-        schema = "doc_id long, n_tokens long, n_known long, base_score double, score double, rare array<long>"
-        with Scratch(docs.sparkSession, "text-scores") as scratch:
-            seen = docs.selectExpr("cast(doc_id as long)", "cast(text as string)").mapInArrow(rows, schema)
-            seen = scratch.save(seen.withColumn("row", F.monotonically_increasing_id()), "seen")
-            rare = seen.select("row", F.explode("rare").alias("word")).join(self.counts, "word", "left")
-            count = F.coalesce("n", F.lit(0))
-            rare = rare.groupBy("row").agg(
-                F.sum((count > 0).cast("long")).alias("more_known"), F.sum(F.log10((count + 1) / F.lit(total))).alias("more")
-            )
-            more = F.coalesce("more", F.lit(0.0))
-            scored = seen.join(rare, "row", "left").select(
-                "doc_id",
-                "n_tokens",
-                (F.col("n_known") + F.coalesce("more_known", F.lit(0))).alias("n_known"),
-                (F.col("base_score") + more).alias("base_score"),
-                (F.col("score") + more).alias("score"),
-            )
-            return materialize(scored, "text-scores")
+        return rows
+
+
+_SUMS = (
+    "doc_id long, key long, n_tokens long, known long, base double, weight double, gain double, "
+    "rare array<struct<word: long, pair: double>>"
+)
 
 
 def look_up(held: np.ndarray, counts: np.ndarray, tokens: np.ndarray) -> np.ndarray:
@@ -199,17 +249,11 @@ def _word_counts(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(rows, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def _pair_segments(texts: DataFrame, common: Broadcast, segments: int) -> DataFrame:
-    """Columns ``segment, bits``: the filter of all pairs of common words."""
+def _pair_segments(texts: DataFrame, segments: int) -> DataFrame:
+    """Columns ``segment, bits``: the filter of all pairs."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words_held, counts_held = common.value
-
-        def common_pairs(tokens: np.ndarray) -> np.ndarray:
-            known = look_up(words_held, counts_held, tokens) > 0
-            return pairs_of(tokens)[known & np.concatenate([[True], known[:-1]])]
-
-        for pairs, counts in _buffered(batches, common_pairs):
+        for pairs, counts in _buffered(batches, pairs_of):
             segment, rest = split_pair(pairs, segments)
             cuts = np.searchsorted(segment, np.arange(segments + 1))
             held = np.flatnonzero(np.diff(cuts))
@@ -224,7 +268,7 @@ def _pair_segments(texts: DataFrame, common: Broadcast, segments: int) -> DataFr
         distinct, place = np.unique(pairs, return_inverse=True)
         total = np.bincount(place, counts)
         often = total >= LEAST_PAIR_COUNT
-        bits = PairFilter.build(distinct[often].astype(np.uint64), total[often], FILTER_BYTES // segments)
+        bits = PairFilter.build(distinct[often].astype(np.uint64), total[often])
         return pa.table({"segment": table["segment"][:1], "bits": pa.array([bits.tobytes()])})
 
     counted = texts.mapInArrow(count, "segment long, pairs binary, counts binary")
@@ -249,7 +293,10 @@ def fit_language_model(docs: DataFrame) -> LanguageModel:
     order = np.argsort(words)
     common = spark.sparkContext.broadcast((words[order], np.asarray(held["n"])[order]))
     segments = 1 + tokens // SEGMENT_WORDS
-    parts = {r.segment: np.frombuffer(r.bits, np.uint8) for r in _pair_segments(texts, common, segments).collect()}
-    empty = np.zeros(8, np.uint8)
-    pairs = spark.sparkContext.broadcast(PairFilter([parts.get(s, empty) for s in range(segments)]))
-    return LanguageModel(counts, tokens, distinct, common, pairs)
+    pairs = materialize(_pair_segments(texts, segments), "word-pairs")
+    blocks, size = [0], 0
+    for segment, n in sorted(map(tuple, pairs.select("segment", F.length("bits")).collect())):
+        if size and size + n > BLOCK_BYTES:
+            blocks, size = [*blocks, segment], 0
+        size += n
+    return LanguageModel(counts, tokens, distinct, common, pairs, [*blocks, segments])

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from panelspark.llm import language_model
-from panelspark.llm.language_model import PairFilter, fit_language_model, split_pair
+from panelspark.llm.language_model import SMOOTHING, PairFilter, fit_language_model, split_pair
 
 
 def tokens(text):
@@ -57,12 +57,38 @@ def test_base_scores_and_gain_of_pairs(spark, texts, common, monkeypatch):
         assert sum(r[4] for r in held_out) > sum(r[3] for r in held_out) + 500
 
 
+@pytest.mark.parametrize("common", [1 << 20, 100])
+def test_all_repeated_pairs_count_whatever_is_sent_at_a_time(spark, texts, common, monkeypatch):
+    monkeypatch.setattr(language_model, "COMMON_WORDS", common)
+    monkeypatch.setattr(language_model, "SEGMENT_WORDS", 1000)
+    monkeypatch.setattr(language_model, "BLOCK_BYTES", 1000)
+    texts = [*texts, *["seldom pair"] * 2]
+    model = fit_language_model(table(spark, texts))
+    assert len(model.blocks) > 4
+    words = Counter(w for t in texts for w in tokens(t))
+    pairs = Counter(p for t in texts for p in zip([None, *tokens(t)], tokens(t), strict=False))
+    total = sum(words.values()) + len(words) + 1
+
+    def plain(text):
+        out = 0
+        for before, word in zip([None, *tokens(text)], tokens(text), strict=False):
+            pair = 2 ** (pairs[before, word].bit_length() - 1) if pairs[before, word] > 1 else 0
+            out += log10((pair + SMOOTHING * (words[word] + 1) / total) / (words[before] + SMOOTHING))
+        return out
+
+    rows = table(spark, texts)
+    found = {r.doc_id: r.score for r in model.score(rows.union(rows.limit(5))).collect()}
+    more = [found[i] - plain(t) for i, t in enumerate(texts)]
+    # the filter may read a count too high, never too low
+    assert min(more) > -1e-6 and sum(more) < 0.1 * len(texts)
+
+
 def test_filter_returns_counts_rounded_down():
     rng = np.random.default_rng(14)
     pairs = rng.integers(0, 1 << 63, 40_000, dtype=np.uint64)
     counts = rng.integers(2, 5000, 20_000)
     segment, rest = split_pair(pairs, 4)
-    held = PairFilter([PairFilter.build(rest[:20_000][segment[:20_000] == s], counts[segment[:20_000] == s], 1 << 20) for s in range(4)])
+    held = PairFilter([PairFilter.build(rest[:20_000][segment[:20_000] == s], counts[segment[:20_000] == s]) for s in range(4)])
     exact = 2.0 ** np.floor(np.log2(counts))
     found = held.counts(pairs)
     assert (found[:20_000] >= exact).all() and (found[:20_000] > exact).mean() < 0.01
