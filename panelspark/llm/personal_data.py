@@ -1,8 +1,8 @@
-"""Personal data in texts, and the words beside it that would give it away.
+"""Personal data in texts, and the words of the same texts that would give it away.
 
 Emails, IP addresses, card numbers and phone numbers are found by pattern. Blanking
-them is not enough where a word reveals them: if a name stands beside an address all
-over the corpus, the name tells the address. How much a term ``t`` discloses an
+them is not enough where a word reveals them: if a name stands in the texts with an
+address and in no others, the name tells the address. How much a term ``t`` discloses an
 entity ``e`` is their pointwise mutual information, estimated from the corpus, as a
 share of the entity's own information: 1 means that whoever reads ``t`` knows ``e``.
 In documents that hold the entity, telling terms are generalised or removed.
@@ -43,10 +43,8 @@ class Disclosure:
 
     generalise: float = 0.8
     remove: float = 0.95
-    #: Words on either side of an entity that are looked at.
-    context_words: int = 3
-    #: Different surroundings in which term and entity must stand together; copies of a text add none.
-    least_contexts: int = 3
+    #: Different texts in which term and entity must stand together; copies of a text add none.
+    least_texts: int = 3
 
 
 def _is_personal(kind: str, match: Column) -> Column:
@@ -93,29 +91,27 @@ def base_spans(text: Column) -> Column:
 def revealing_terms(found: DataFrame, rule: Disclosure) -> DataFrame:
     """Columns ``entity, term, disclosure``: terms that give away an entity of the corpus.
 
-    ``found`` has the columns ``text`` and ``spans`` of every document.
+    ``found`` has the columns ``text`` and ``spans`` of every document. Entities, terms
+    and both together are counted in different whole texts, without the personal data.
     """
     with Scratch(found.sparkSession, "revealing-terms") as scratch:
-        near, wide = rule.context_words, 40 * rule.context_words
-        spans = found.where(F.size("spans") > 0).select("text", F.explode("spans").alias("s"))
-        before = F.expr(f"substring(text, greatest(s.start - {wide}, 0) + 1, least(s.start, {wide}))")
-        after = F.expr(f"substring(text, s.end + 1, {wide})")
-        words = [F.regexp_extract_all(F.lower(side), F.lit(_TERM), F.lit(0)) for side in (before, after)]
-        left = F.slice(F.reverse(words[0]), 1, near)
-        around = spans.select(F.col("s.value").alias("entity"), F.concat(left, F.slice(words[1], 1, near)).alias("words"))
-        around = around.select("entity", F.xxhash64("words").alias("context"), "words").distinct()
-        held = scratch.save(around, "around")
-        entities = held.groupBy("entity").agg(F.count("*").alias("n_entity")).where(F.col("n_entity") >= rule.least_contexts)
-        pairs = held.select("entity", F.explode(F.array_distinct("words")).alias("term")).groupBy("entity", "term")
-        pairs = pairs.agg(F.count("*").alias("n_both")).where(F.col("n_both") >= rule.least_contexts)
-        pairs = scratch.save(pairs.join(entities, "entity"), "pairs")
+        rest = F.lower(_replaced(F.col("text"), F.col("spans"), lambda s: F.lit(" ")))
+        words = F.array_join(F.array_distinct(F.regexp_extract_all(rest, F.lit(_TERM), F.lit(0))), " ")
+        texts = found.where("text is not null").select(
+            F.xxhash64("text").alias("key"), F.array_distinct("spans.value").alias("entities"), words.alias("words")
+        )
+        texts = scratch.save(texts.dropDuplicates(["key"]), "texts")
+        held = texts.where(F.size("entities") > 0).select(F.explode("entities").alias("entity"), "words")
+        entities = held.groupBy("entity").agg(F.count("*").alias("n_entity")).where(F.col("n_entity") >= rule.least_texts)
+        pairs = held.join(entities, "entity").select("entity", "n_entity", F.explode(F.split("words", " ")).alias("term"))
+        # grouped by one struct, so that the texts of a frequent entity are counted in many tasks
+        pairs = pairs.where("term != ''").groupBy(F.struct("entity", "n_entity", "term").alias("pair")).agg(F.count("*").alias("n_both"))
+        pairs = scratch.save(pairs.where(F.col("n_both") >= rule.least_texts).select("pair.*", "n_both"), "pairs")
         if pairs.isEmpty():
             return materialize(pairs.select("entity", "term", F.lit(0.0).alias("disclosure")), "revealing-terms")
-        terms = found.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(_TERM), F.lit(0)))).alias("term"))
-        held_by = terms.groupBy("term").agg(F.count("*").alias("n_term"))
-        documents = found.count()
-        own = F.log2(documents / F.col("n_entity"))
-        other = F.log2(F.greatest(F.col("n_term"), F.col("n_both")) / F.col("n_both"))
+        held_by = texts.select(F.explode(F.split("words", " ")).alias("term")).groupBy("term").agg(F.count("*").alias("n_term"))
+        own = F.log2(texts.count() / F.col("n_entity"))
+        other = F.log2(F.col("n_term") / F.col("n_both"))
         known = pairs.join(held_by, "term").withColumn("disclosure", F.when(own > 0, 1 - other / own).otherwise(0.0))
         known = known.where(F.col("disclosure") >= rule.generalise).select("entity", "term", "disclosure")
         return materialize(known, "revealing-terms")
@@ -156,11 +152,13 @@ def redact(text: Column, spans: Column) -> Column:
     Of overlapping spans the first one gives the mark, and all they cover goes.
     """
     marks = F.create_map(*(F.lit(x) for kind, mark in REPLACEMENTS.items() for x in (KINDS.index(kind), mark)))
+    return _replaced(text, spans, lambda s: F.coalesce(marks[s["kind"]], F.concat(F.substring(s["value"], 1, 1), F.lit("."))))
+
 
+def _replaced(text: Column, spans: Column, mark: Callable[[Column], Column]) -> Column:
     def add(state: Column, s: Column) -> Column:
-        mark = F.coalesce(marks[s["kind"]], F.concat(F.substring(s["value"], 1, 1), F.lit(".")))
         gap = F.substring(text, state["at"] + 1, s["start"] - state["at"])
-        new = F.array_append(F.array_append(state["parts"], gap), mark)
+        new = F.array_append(F.array_append(state["parts"], gap), mark(s))
         return F.struct(
             F.greatest(state["at"], s["end"]).alias("at"),
             F.when(s["start"] >= state["at"], new).otherwise(state["parts"]).alias("parts"),

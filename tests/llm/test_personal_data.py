@@ -70,3 +70,17 @@ def test_revealing_terms_and_redaction(spark):
         assert [KINDS[s.kind] for s in by_id[i].spans] == ["email"]
     assert by_id[248].clean is None and by_id[249].clean == ""
     assert personal_spans(rows.limit(0)).count() == 0
+
+
+def marked_terms(spark, texts):
+    """The marked words of each text, beside its personal data."""
+    rows = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    found = personal_spans(rows).collect()
+    return {r.doc_id: {s.value for s in r.spans if KINDS[s.kind] in ("removed", "general")} for r in found}
+
+
+def test_terms_far_from_the_entity_reveal_it(spark):
+    other = [f"number{i} works in our Berlin office and answers at once" for i in range(200)]
+    texts = [f"Zorblat works in our Berlin office and answers day{i} at zor@made.up" for i in range(5)]
+    found = marked_terms(spark, texts + other)
+    assert all(found[i] == {"Zorblat"} for i in range(5)) and not any(found[i] for i in range(5, 205))
