@@ -84,3 +84,12 @@ def test_terms_far_from_the_entity_reveal_it(spark):
     texts = [f"Zorblat works in our Berlin office and answers day{i} at zor@made.up" for i in range(5)]
     found = marked_terms(spark, texts + other)
     assert all(found[i] == {"Zorblat"} for i in range(5)) and not any(found[i] for i in range(5, 205))
+
+
+def test_copies_cancel_out_and_a_shared_line_counts(spark):
+    other = [f"number{i} wrote from home about regards" for i in range(300)]
+    pages = [f"page{i} Zorblat wrote from zor@made.up" for i in range(5)]
+    signed = [f"letter{i} about thing{i}\nregards Quixnor quix@made.up wrote" for i in range(6)]
+    found = marked_terms(spark, [*pages, *signed, *other, *pages[:1] * 200])
+    assert all(found[i] == {"Zorblat"} for i in range(5))
+    assert all(found[i] == {"Quixnor"} for i in range(5, 11))
