@@ -20,7 +20,7 @@ from panelspark.llm.tokens import id_memory
 
 #: Token ids in one index shard (four bytes each).
 SHARD_TOKENS = 1 << 22
-#: The rarest terms of a seed document that are looked up.
+#: Terms of a seed document that are looked up at a time, the rarest first.
 QUERY_TERMS = 24
 K1, B = 1.2, 0.75
 
@@ -44,17 +44,21 @@ class Index:
         size = K1 * (1 - B + B * lengths / lengths.mean())
         self.weight = self.rarity[term] * often * (K1 + 1) / (often + size[self.doc])
 
-    def neighbours(self, seed: int) -> np.ndarray:
-        """Documents that share the seed's rarest terms, best first; ties go to the earlier one."""
+    def neighbours(self, seed: int) -> Iterator[int]:
+        """All documents that share a term with the seed: first those that share its rarest terms, best first.
+
+        Ties go to the earlier one. More common terms are looked up only when the documents found so far are used up.
+        """
         terms = np.unique(self.ids[seed])
-        terms = terms[np.argsort(-self.rarity[terms], kind="stable")[:QUERY_TERMS]]
-        spans = [slice(self.start[t], self.start[t + 1]) for t in terms if self.rarity[t] > 0]
-        if not spans:
-            return np.empty(0, np.int64)
-        docs = np.concatenate([self.doc[s] for s in spans])
-        score = np.bincount(docs, np.concatenate([self.weight[s] for s in spans]))
-        found = np.flatnonzero(score)
-        return found[np.argsort(-score[found], kind="stable")]
+        terms = terms[self.rarity[terms] > 0]
+        terms, seen = terms[np.argsort(-self.rarity[terms], kind="stable")], np.zeros(len(self.ids), dtype=bool)
+        for at in range(0, len(terms), QUERY_TERMS):
+            spans = [slice(self.start[t], self.start[t + 1]) for t in terms[at : at + QUERY_TERMS]]
+            docs = np.concatenate([self.doc[s] for s in spans])
+            score = np.bincount(docs, np.concatenate([self.weight[s] for s in spans]), len(seen))
+            found = np.flatnonzero((score > 0) & ~seen)
+            seen[found] = True
+            yield from found[np.argsort(-score[found], kind="stable")].tolist()
 
 
 def fill_windows(ids: list[np.ndarray], window: int) -> list[tuple[int, int, int, int, int]]:
@@ -64,14 +68,14 @@ def fill_windows(ids: list[np.ndarray], window: int) -> list[tuple[int, int, int
     near: Iterator[int] = iter(())
     while True:
         if doc is None:
-            doc = next((int(n) for n in near if not used[n]), None)
+            doc = next((n for n in near if not used[n]), None)
             while doc is None and unseen < len(ids):
                 doc, unseen = (None if used[unseen] else unseen), unseen + 1
             if doc is None:
                 break
             used[doc], start = True, 0
         if offset == 0 and len(ids[doc]) - start < window:
-            near = iter(index.neighbours(doc))
+            near = index.neighbours(doc)
         length = min(window - offset, len(ids[doc]) - start)
         pieces.append((doc, start, length, sequence, offset))
         start, offset = start + length, offset + length

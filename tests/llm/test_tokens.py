@@ -7,7 +7,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from panelspark.llm.packing import pack_documents
+from panelspark.llm.packing import Index, pack_documents
 from panelspark.llm.token_counts import token_counts
 from panelspark.llm.tokens import count_memory, load_tokenizer
 from panelspark.session import run_dir
@@ -83,3 +83,11 @@ def test_windows_hold_related_documents(spark, tokenizer):
         mates[p.sequence_id].append(p.doc_id % 4)
     same = sum(t == own[0] for own in mates.values() for t in own[1:]) / sum(len(own) - 1 for own in mates.values())
     assert same > 0.7
+
+
+def test_neighbours_by_common_terms_follow_those_by_rare_ones():
+    names = np.arange(100, 140)
+    seed = np.concatenate([[1, 2, 3], names])
+    alone = [np.array([50 + i]) for i in range(20)]
+    index = Index([seed, names, np.array([1, 2, 3, 4]), np.array([1, 2, 5]), np.array([1, 6]), *alone])
+    assert [n for n in index.neighbours(0) if n] == [1, 2, 3, 4]
