@@ -7,17 +7,21 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelspark.llm.archives import convert_archives, read_warc
 from panelspark.llm.decontaminate import benchmark_overlaps
 from panelspark.llm.language_model import fit_language_model
 from panelspark.llm.nearest import nearest
 from panelspark.llm.packing import pack_documents
 from panelspark.llm.personal_data import KINDS, PATTERNS, personal_spans
 from panelspark.llm.quality import fit_rules
+from panelspark.llm.scratch import Scratch
 from panelspark.llm.sharding import shard_documents
 from panelspark.llm.shingle_join import similar_groups
 from panelspark.llm.token_counts import token_counts
 from panelspark.llm.toxicity import fit_toxicity
-from panelspark.session import run_dir
+from panelspark.llm.whitening import whiten
+from panelspark.llm.word_runs import word_runs
+from panelspark.session import materialize, run_dir
 
 
 def _held_out(parts: int, part: int) -> Column:
@@ -104,3 +108,61 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     model = fit_rules(docs, labels.where(~held_out))
     found = docs.select("doc_id", held_out.alias("held_out"), model.score(F.col("text")).alias("score"))
     return found.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The first 16 whitened components of each vector, a row each."""
+    found = whiten(spark.read.parquet(f"{folder}/embeddings.parquet"))
+    each = found.select("vec_id", "n", "deviation", "identity_error", F.posexplode(F.arrays_zip("whitened", "explained")))
+    return each.select(
+        "vec_id", (F.col("pos") + 1).alias("component"), "n", "deviation", "col.whitened", "col.explained", "identity_error"
+    )
+
+
+def word_run_report(docs: DataFrame) -> DataFrame:
+    """The number of word runs in each document, its longest run, and digests of all runs and of the text without repeats.
+
+    Of equally long runs the one with the smallest start counts, then the smallest period; without runs there is none.
+    """
+    found = word_runs(docs)
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"].alias("length"), (-r["start"]).alias("start"), (-r["period"]).alias("period"))))
+    listed = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    found = found.withColumns({"longest": longest, "listed": F.array_join(listed, "")})
+    length, period = F.col("longest.length"), -F.col("longest.period")
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        (-F.col("longest.start")).alias("start"),
+        length.alias("length"),
+        period.alias("period"),
+        F.expr("1000 * longest.length div -longest.period").alias("exponent_milli"),
+        F.sha2("listed", 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def converted_pages(spark: SparkSession, arc_folder: str) -> DataFrame:
+    """Convert legacy archives of web pages to WARC and list the pages that the new archives hold.
+
+    Each record's HTTP header has the page's number in ``X-Page-Id``. Of equal pages that
+    with the largest number is kept in full; size and digest of the others are read from it.
+    """
+    number = F.regexp_extract(F.col("head").cast("string"), r"X-Page-Id: (-?\d+)", 1).cast("long")
+    with Scratch(spark, "warc") as scratch:
+        convert_archives(spark, arc_folder, f"{scratch.path}/warc", number)
+        found = read_warc(spark, f"{scratch.path}/warc").select(
+            number.alias("page_id"),
+            F.length("payload").cast("long").alias("payload_bytes"),
+            F.sha1("payload").alias("payload_digest"),
+            F.col("type").alias("record_type"),
+            "record_id",
+            F.col("refers_to").alias("original"),
+        )
+        found = scratch.save(found, "pages")
+        whole = found.select(F.col("record_id").alias("original"), F.struct("page_id", "payload_bytes", "payload_digest").alias("whole"))
+        referred = whole.join(found.select("original").distinct(), "original", "left_semi")
+        seen_in = lambda c: F.coalesce(F.col(f"whole.{c}"), F.col(c)).alias(c)
+        pages = found.join(referred, "original", "left").select(
+            "page_id", seen_in("payload_bytes"), seen_in("payload_digest"), "record_type", F.col("whole.page_id").alias("refers_to")
+        )
+        return materialize(pages, "converted-pages")
