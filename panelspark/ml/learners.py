@@ -1,6 +1,6 @@
-"""Named learner presets and fitting on the feature matrix with MLlib.
+"""Named learner presets and fitting on the feature matrix.
 
-Each preset is an MLlib ``Pipeline`` that reads a ``features`` vector and a
+Each preset is a ``Pipeline`` that reads a ``features`` vector and a
 0/1 ``label``. Missing feature values (NaN) become 0 before fitting, since
 MLlib's tree binning and scaling need finite numbers.
 """
@@ -11,7 +11,6 @@ from collections.abc import Callable
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import (
-    GBTClassifier,
     MultilayerPerceptronClassifier,
     RandomForestClassifier,
 )
@@ -20,6 +19,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from panelspark.ml.boosting import Settings, SymmetricTrees
 from panelspark.schema import ID
 
 N_FEATURES = 97
@@ -34,31 +34,15 @@ def random_forest(n_features: int = N_FEATURES) -> Pipeline:
     return Pipeline(stages=[rf])
 
 
-def boosted_trees(n_features: int = N_FEATURES, max_iter: int = 2000) -> Pipeline:
-    """Gradient-boosted trees on log loss: 2,000 rounds of depth 8 at rate 0.05.
-
-    Lineage is cut every 10 rounds through the session's checkpoint folder.
-    Node ids are not cached: at depth 8 finding a row's node is cheaper than
-    keeping and checkpointing an id table per level, which cost 1.17 s a round
-    against 0.70 s without it on the 2,100-row table.
-    """
-    gbt = GBTClassifier(
-        maxIter=max_iter, maxDepth=8, stepSize=0.05, lossType="logistic", seed=0,
-        checkpointInterval=10, cacheNodeIds=False, featuresCol="features", labelCol="label",
-    )
-    return Pipeline(stages=[gbt])
+def boosted_trees(n_features: int = N_FEATURES, rounds: int = 2000) -> Pipeline:
+    """Gradient-boosted trees on log loss: 2,000 rounds of depth 8 at rate 0.05."""
+    return Pipeline(stages=[SymmetricTrees(Settings(rounds, depth=8, rate=0.05))])
 
 
 def subsampled_boosted_trees(n_features: int = N_FEATURES) -> Pipeline:
-    """10 boosting rounds of depth 8 at rate 0.05 with 0.8 of rows and of features sampled; seed 0.
-
-    MLlib samples features per split rather than per tree.
-    """
-    gbt = GBTClassifier(
-        maxIter=10, maxDepth=8, stepSize=0.05, lossType="logistic", subsamplingRate=0.8,
-        featureSubsetStrategy="0.8", seed=0, featuresCol="features", labelCol="label",
-    )
-    return Pipeline(stages=[gbt])
+    """10 boosting rounds of depth 8 at rate 0.05; each tree sees 0.8 of the rows and of the features."""
+    settings = Settings(10, depth=8, rate=0.05, penalty=1.0, row_share=0.8, feature_share=0.8)
+    return Pipeline(stages=[SymmetricTrees(settings)])
 
 
 def neural_classifier(n_features: int = N_FEATURES) -> Pipeline:

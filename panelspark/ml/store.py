@@ -18,7 +18,7 @@ from panelspark.session import path_exists, shared_dir
 
 DONE = "_COMPLETE"
 #: Raised when features or fits are computed in another way, so that older saved ones are not used.
-VERSION = 2
+VERSION = 3
 
 
 def fingerprint(df: DataFrame) -> str:
@@ -44,14 +44,16 @@ def fit_or_load(pipeline: Pipeline, matrix: DataFrame, name: str, key: str | Non
     """Fit ``pipeline`` on ``matrix`` unless a model for the same learner and data is saved.
 
     The model is saved to the shared folder, and marked complete only after the
-    save has finished, so a stop during a fit or a save leads to a clean refit.
+    save has finished. A stop during a save leads to a refit; so does one during a fit,
+    unless the learner can resume from rounds that it saved.
     """
     spark = matrix.sparkSession
     key = key or fingerprint(matrix)
     path = store_path(spark, "models", f"{name}-{key}")
     if path_exists(spark, f"{path}/{DONE}"):
         return PipelineModel.load(f"{path}/model")
-    model = fit(pipeline, matrix)
+    stages = [s.keep_progress(f"{path}/progress") if hasattr(s, "keep_progress") else s for s in pipeline.getStages()]
+    model = fit(Pipeline(stages=stages), matrix)
     model.write().overwrite().save(f"{path}/model")
     _mark_done(spark, path)
     return model
