@@ -18,35 +18,38 @@ def _cols(cols) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in cols]
 
 
-def _sum(cols: list[Column]) -> Column:
-    return reduce(lambda a, b: a + b, cols)
+def _total(cols: list[str], term: str) -> Column:
+    """Sum over the columns of an SQL term in which ``{}`` stands for the column.
+
+    One piece of SQL text is far quicker to build than a tree of Column objects,
+    which is most of the time that planning a wide feature table takes.
+    """
+    return F.expr(" + ".join(term.format(f"`{c}`") for c in cols))
 
 
-def row_count(cols) -> Column:
-    """Number of non-NULL values among ``cols``."""
-    return _sum([c.isNotNull().cast("int") for c in _cols(cols)])
+def row_count(cols: list[str]) -> Column:
+    """Number of non-NULL values among the named columns."""
+    return _total(cols, "cast({0} is not null as int)")
 
 
-def row_sum(cols) -> Column:
+def row_sum(cols: list[str]) -> Column:
     """Sum of the non-NULL values; 0 when all are NULL."""
-    return _sum([F.coalesce(c, F.lit(0.0)) for c in _cols(cols)])
+    return _total(cols, "coalesce({0}, 0D)")
 
 
-def row_mean(cols) -> Column:
+def row_mean(cols: list[str]) -> Column:
     """Mean of the non-NULL values; NULL when all are NULL."""
     return F.try_divide(row_sum(cols), row_count(cols).cast("double"))
 
 
-def row_sd(cols, mean: Column | str | None = None) -> Column:
-    """Sample standard deviation (divisor n - 1) of the non-NULL values.
+def row_sd(cols: list[str], mean: str) -> Column:
+    """Sample standard deviation (divisor n - 1) of the non-NULL values around their staged ``mean`` column.
 
     Two passes, as pandas does: the squared deviations from the mean are summed.
-    NULL below two values. Pass a staged ``mean`` column to keep plans small.
+    NULL below two values.
     """
-    cs = _cols(cols)
-    m = row_mean(cs) if mean is None else (F.col(mean) if isinstance(mean, str) else mean)
-    n = row_count(cs)
-    ss = _sum([F.coalesce((c - m) * (c - m), F.lit(0.0)) for c in cs])
+    n = row_count(cols)
+    ss = _total(cols, f"coalesce(({{0}} - `{mean}`) * ({{0}} - `{mean}`), 0D)")
     return F.when(n > 1, F.sqrt(ss / (n - 1).cast("double")))
 
 

@@ -25,10 +25,10 @@ from panelspark.schema import ID
 N_FEATURES = 97
 
 
-def random_forest(n_features: int = N_FEATURES) -> Pipeline:
-    """Forest of 500 trees of depth 8; a square-root share of features per split; seed 0."""
+def random_forest(n_features: int = N_FEATURES, depth: int = 8, features: str = "sqrt") -> Pipeline:
+    """Forest of 500 trees of depth 8; each split tries a square-root share of the features (or ``onethird``); seed 0."""
     rf = RandomForestClassifier(
-        numTrees=500, maxDepth=8, featureSubsetStrategy="sqrt", seed=0,
+        numTrees=500, maxDepth=depth, featureSubsetStrategy=features, seed=0,
         featuresCol="features", labelCol="label",
     )
     return Pipeline(stages=[rf])

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from panelspark.operators.joins import join_small, with_scalars
 from panelspark.operators.medians import exact_medians_wide
-from panelspark.schema import LAG_COLS, RET_COLS, SECTOR, STOCK
+from panelspark.schema import CLASS_COLS, DATE, ID, LAG_COLS, N_LAGS, PANEL_COLS, RET_COLS, SECTOR, STOCK, ret, vol
 
 
 def all_returns_missing(ret_cols: list[str] = RET_COLS):
@@ -66,3 +66,30 @@ def impute_group_median(
     if final_value is not None:
         df = df.fillna(final_value, subset=cols)
     return df
+
+
+def restore_lags(df: DataFrame, clustered: bool = False) -> DataFrame:
+    """Fill missing lags with the values that the stock's other rows deliver for the same trading day.
+
+    Lag i of a row describes day ``DATE - i``, so rows of one stock overlap. Of several
+    delivered values the row with the highest ``DATE`` counts, then the highest ``ID``;
+    restored values are never passed on. What no other row delivers stays NULL.
+    ``n_restored`` counts the lags that were filled. Takes one row per ``ID`` with NULL
+    for missing values and returns the panel columns.
+
+    Every step groups by the stock first, so one shuffle by ``STOCK`` serves all; with
+    ``clustered`` the rows come from one already.
+    """
+    lags = F.array(*[F.struct(F.lit(i).alias("lag"), F.col(ret(i)).alias("ret"), F.col(vol(i)).alias("vol")) for i in range(1, N_LAGS + 1)])
+    rows = df if clustered else df.repartition(STOCK)
+    days = rows.select(ID, STOCK, DATE, *CLASS_COLS, F.inline(lags))
+    same_day = Window.partitionBy(STOCK, F.col(DATE) - F.col("lag")).orderBy(F.desc(DATE), F.desc(ID))
+    same_day = same_day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    latest = {f"{kind}_latest": F.first(kind, ignorenulls=True).over(same_day) for kind in ("ret", "vol")}
+    filled = {kind: F.coalesce(kind, f"{kind}_latest") for kind in ("ret", "vol")}
+    restored = sum((F.col(kind).isNull() & F.col(f"{kind}_latest").isNotNull()).cast("int") for kind in ("ret", "vol"))
+    days = days.withColumns(latest).withColumn("restored", restored).withColumns(filled)
+    of_lag = lambda i, kind: F.max(F.when(F.col("lag") == i, F.col(kind)))
+    columns = [of_lag(i, kind).alias(name(i)) for kind, name in (("ret", ret), ("vol", vol)) for i in range(1, N_LAGS + 1)]
+    rows = days.groupBy(STOCK, DATE, ID, *CLASS_COLS).agg(*columns, F.sum("restored").cast("int").alias("n_restored"))
+    return rows.select(*PANEL_COLS, "n_restored")

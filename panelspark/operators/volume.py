@@ -141,10 +141,8 @@ def volume_deviation(df: DataFrame, window: int = 10, results: int = 5) -> tuple
 
 
 def _baseline(i: int, window: int, include_keys: bool) -> Column:
-    cols = [F.col(vol(j)) for j in range(i, window + 1)]
-    if include_keys:
-        cols = [F.col(STOCK).cast("double"), F.col(DATE).cast("double")] + cols
-    return row_mean(cols)
+    keys = [STOCK, DATE] if include_keys else []
+    return row_mean([*keys, *(vol(j) for j in range(i, window + 1))])
 
 
 def spike_ratios(df: DataFrame, window: int = 10, results: int = 5, include_keys: bool = False) -> DataFrame:

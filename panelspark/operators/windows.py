@@ -198,9 +198,8 @@ def atr(df: DataFrame, window: int = 14, sector_fallback: bool = True) -> tuple[
     H, L over the stock's last ``window`` rows, c = R_1 of the stock's previous
     row; TR = max(H - L, |H - c|), NULL if c or H is missing, filled with the
     stock's median TR. ATR = mean TR over the last ``window`` rows, then the
-    stock's median ATR, then the median ATR of the row's SECTOR. With the
-    sector fallback the table is written to the shared folder before the
-    sector medians (an eager step).
+    stock's median ATR, then the median ATR of the row's SECTOR (an eager step,
+    which writes the rows' sectors and ranges to the shared folder).
     """
     w = Window.partitionBy(STOCK).orderBy(*STOCK_ORDER)
     frame = w.rowsBetween(-(window - 1), 0)
@@ -217,11 +216,10 @@ def atr(df: DataFrame, window: int = 14, sector_fallback: bool = True) -> tuple[
     df = df.withColumn("_atr", F.avg("_tr").over(frame))
     df = df.withColumn("_atr", F.coalesce(F.col("_atr"), _stock_median("_atr")))
     if sector_fallback and SECTOR in df.columns:
-        # The exact sector median reads its input several times (bracket, counts,
-        # join back). Writing the table once here keeps those reads from re-running
-        # every window and scan upstream of this point.
-        df = materialize(df, "atr")
-        sector = exact_medians_wide(df.where(F.col(SECTOR).isNotNull()), ["_atr"], [SECTOR])
+        # The exact sector median reads its input several times, so the two columns
+        # that it needs are written once; without that, each read re-runs the windows.
+        ranges = materialize(df.where(F.col(SECTOR).isNotNull()).select(SECTOR, "_atr"), "atr")
+        sector = exact_medians_wide(ranges, ["_atr"], [SECTOR])
         sector = sector.withColumnRenamed("_atr", "_sector_atr")
         # One row per sector code, a table bounded by the code list.
         df = join_small(df, sector, [SECTOR], "left")

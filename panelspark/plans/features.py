@@ -129,24 +129,13 @@ def group_feature_pipeline(
 
 def feature_pipeline(
     train: DataFrame, test: DataFrame | None = None,
-    return_volume_features="all", statistical_features="all", write_stages: bool = False,
+    return_volume_features="all", statistical_features="all",
 ) -> tuple[DataFrame, DataFrame | None, list[str]]:
-    """Indicators on each table, then the group features; returns (train, test, names).
-
-    With ``write_stages`` each table is written to the shared folder after the
-    indicators and again at the end, which keeps the plans of the full
-    97-feature build small.
-    """
+    """Indicators on each table, then the group features; returns (train, test, names)."""
     train, names = indicator_pipeline(train, return_volume_features)
     if test is not None:
         test, _ = indicator_pipeline(test, return_volume_features)
-    if write_stages:
-        train = materialize(train, "indicators")
-        test = materialize(test, "indicators") if test is not None else None
     train, test, gnames = group_feature_pipeline(train, test, statistical_features)
-    if write_stages:
-        train = materialize(train, "features")
-        test = materialize(test, "features") if test is not None else None
     return train, test, names + gnames
 
 
@@ -171,16 +160,20 @@ def train_feature_build(panel: DataFrame, labels: DataFrame) -> tuple[DataFrame,
     kept = clean_training_rows(panel, labels)
     medians = column_medians(kept)
     filled = materialize(impute_median(kept, LAG_COLS, medians), "filled")
-    feats, _, names = feature_pipeline(filled, write_stages=True)
-    return feats, names, medians
+    feats, names = indicator_pipeline(filled)
+    # Written before the group features join on, which keeps the plan of 105 columns small.
+    feats, _, more = group_feature_pipeline(materialize(feats, "indicators"))
+    return feats, names + more, medians
 
 
 def test_feature_build(panel: DataFrame, medians: DataFrame | None = None) -> tuple[DataFrame, list[str]]:
     """Test features: every row is kept (all-missing rows too) and filled with the test
     table's own medians unless ``medians`` is given, then all features."""
     filled = materialize(impute_median(panel, LAG_COLS, medians), "filled")
-    feats, _, names = feature_pipeline(filled, write_stages=True)
-    return feats, names
+    feats, names = indicator_pipeline(filled)
+    # Written before the group features join on, which keeps the plan of 105 columns small.
+    feats, _, more = group_feature_pipeline(materialize(feats, "indicators"))
+    return feats, names + more
 
 
 def feature_matrix(feats: DataFrame, names: list[str], vector: bool = False) -> DataFrame:

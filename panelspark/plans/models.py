@@ -8,19 +8,23 @@ its last finished fit.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelspark.functions.report import round_doubles
 from panelspark.ml import learners
-from panelspark.ml.store import fingerprint, fit_or_load, table_or_build
+from panelspark.ml.store import fingerprint, fit_or_load, store_path, table_or_build
 from panelspark.ml.validation import (
     cross_validate,
     fit_within,
     holdout_validate,
     kfold_split as add_folds,
     median_cut,
+    out_of_fold_scores,
+    part_accuracy,
     stratified_split as add_holdout,
 )
 from panelspark.operators.clean import impute_median
@@ -73,10 +77,10 @@ def test_matrix(spark: SparkSession, base: str) -> DataFrame:
     return feature_matrix(test_features(spark, base), DEFAULT_NEW_FEATURES)
 
 
-def _fitter(base_key: str):
+def _fitter(learner: str, rows_key: str):
+    """Fits folds of the rows that ``rows_key`` names with a preset, or loads the models saved for them."""
     def fit_fold(pipeline: Pipeline, rows: DataFrame, fold: int | None = None) -> PipelineModel:
-        name = type(pipeline.getStages()[-1]).__name__
-        return fit_or_load(pipeline, rows, f"{name}-{base_key}-fold{fold}")
+        return fit_or_load(pipeline, rows, f"{learner}-{rows_key}-fold{fold}")
     return fit_fold
 
 
@@ -204,7 +208,7 @@ def _cv(spark: SparkSession, base: str, fold_key: str) -> DataFrame:
     keep = [DATE] if fold_key == DATE else []
     matrix = train_matrix(spark, base, keep)
     key = f"{_train_key(spark, base)}-{fold_key}"
-    metrics, _ = cross_validate(learners.learner(learners.DEFAULT_LEARNER), matrix, 4, fold_key, _fitter(key))
+    metrics, _ = cross_validate(learners.learner(learners.DEFAULT_LEARNER), matrix, 4, fold_key, _fitter(learners.DEFAULT_LEARNER, key))
     return metrics
 
 
@@ -222,7 +226,7 @@ def holdout_validation_run(spark: SparkSession, base: str, learner: str = "neura
     """Accuracy of ``learner`` on a stratified 20% holdout with a median-cut decision."""
     matrix = train_matrix(spark, base, [LABEL])
     key = f"{_train_key(spark, base)}-holdout"
-    out, _ = holdout_validate(learners.learner(learner), matrix, lambda p, rows: _fitter(key)(p, rows, None))
+    out, _ = holdout_validate(learners.learner(learner), matrix, _fitter(learner, key))
     return out.select(F.lit(learner).alias("learner"), "n_train", "n_holdout", "accuracy")
 
 
@@ -231,13 +235,64 @@ def forest_cross_validation(spark: SparkSession, base: str) -> DataFrame:
     matrix = train_matrix(spark, base, [DATE])
 
     def scheme(name: str, fold_key: str) -> DataFrame:
-        fitter = _fitter(f"{_train_key(spark, base)}-{fold_key}")
+        fitter = _fitter("random_forest", f"{_train_key(spark, base)}-{fold_key}")
         metrics, _ = cross_validate(learners.learner("random_forest"), matrix, 4, fold_key, fitter)
         return metrics.select(F.lit(name).alias("scheme"), *metrics.columns)
 
     return scheme("row", ID).unionByName(scheme("day", DATE))
 
 
+BLENDED = ("random_forest", "subsampled_boosted_trees", "neural_classifier")
+
+
+def out_of_fold_blend(spark: SparkSession, base: str) -> DataFrame:
+    """Every training row scored by models that never saw it, alone and blended; tells whether blending pays.
+
+    The accuracy of each member and of the blend per fold is saved beside the models, as ``accuracy/out-of-fold-...``.
+    """
+    key = _train_key(spark, base)
+
+    def member(name: str):
+        return lambda rows, fold: _fitter(name, f"{key}-{ID}")(learners.learner(name), rows, fold)
+
+    scores, accuracy = out_of_fold_scores({name: member(name) for name in BLENDED}, train_matrix(spark, base))
+    accuracy.write.mode("overwrite").parquet(store_path(spark, "accuracy", f"out-of-fold-{key}"))
+    return scores.select(ID, "fold", (F.col("label") == 1).alias(LABEL), *BLENDED, "blend", "prediction")
+
+
+#: Settings of the forest that are compared: depths, and how many features a split tries.
+FOREST_DEPTHS, FOREST_FEATURES = (4, 8, 12), {"sqrt": "sqrt", "third": "onethird"}
+
+
+def tune_random_forest(spark: SparkSession, base: str) -> DataFrame:
+    """Accuracy of the forest's settings on the rows it was fitted on and on a stratified 20% holdout, best holdout first.
+
+    A large gap between the two shows overfitting. The best setting is refitted on all rows and saved.
+    """
+    matrix, key = train_matrix(spark, base, [LABEL]), _train_key(spark, base)
+    split = add_holdout(matrix).drop(LABEL).persist()
+    train = split.where(~F.col("holdout")).drop("holdout")
+
+    def tried(setting: tuple[int, str]) -> tuple[int, str, float, float]:
+        depth, share = setting
+        pipeline = learners.random_forest(depth=depth, features=FOREST_FEATURES[share])
+        model = fit_or_load(pipeline, train, f"random_forest-{depth}-{share}-{key}-holdoutNone")
+        accuracy = part_accuracy(model, split, "holdout")
+        return depth, share, accuracy[False], accuracy[True]
+
+    settings = [(depth, share) for depth in sorted(FOREST_DEPTHS, reverse=True) for share in FOREST_FEATURES]
+    with ThreadPoolExecutor(len(settings)) as pool:  # the longest fits start first
+        results = list(pool.map(tried, settings))
+    split.unpersist()
+    ranked = sorted(results, key=lambda r: (-r[3], r[0], list(FOREST_FEATURES).index(r[1])))
+    depth, share = ranked[0][:2]
+    fit_or_load(learners.random_forest(depth=depth, features=FOREST_FEATURES[share]), matrix.drop(LABEL), f"tuned_random_forest-{key}")
+    return spark.createDataFrame(
+        [(*r, n) for n, r in enumerate(ranked, 1)],
+        "max_depth int, feature_share string, train_accuracy double, holdout_accuracy double, rank int",
+    )
+
+
 def daily_forest_submission(spark: SparkSession, base: str, out_path: str | None = None) -> DataFrame:
     """Score the test rows with the saved random forest, submit each day's better half as up, and write ``ID,RET``."""
     fitted(spark, base, "random_forest")  # saved here, and read back below

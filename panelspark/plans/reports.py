@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from panelspark.functions.report import round_doubles
 from panelspark.operators import audits, groups, profile, returns, volume, windows
-from panelspark.operators.clean import drop_all_missing, impute_group_median, impute_median
+from panelspark.operators.clean import drop_all_missing, impute_group_median, impute_median, restore_lags
+from panelspark.operators.correlation import pairwise_correlation
 from panelspark.operators.joins import attach_features as attach_feature_table
 from panelspark.operators.joins import attach_labels as attach_label_column
 from panelspark.operators.medians import approx_medians
@@ -21,6 +22,7 @@ from panelspark.plans.features import (
     DEFAULT_NEW_FEATURES,
     INDICATORS,
     feature_matrix as build_feature_matrix,
+    feature_names,
     indicator_pipeline,
 )
 from panelspark.plans.models import train_features
@@ -200,6 +202,11 @@ def impute_stock_sector_median(spark: SparkSession, base: str) -> DataFrame:
     return round_doubles(filled.select(ID, *LAG_COLS))
 
 
+def restore_lags_from_history(spark: SparkSession, base: str) -> DataFrame:
+    """Missing lags filled with what the stock's other rows deliver for the same trading days."""
+    return restore_lags(load_panel(spark, base, TRAIN), clustered=True).select(ID, *LAG_COLS, "n_restored")
+
+
 # Cross-sectional features.
 
 def sector_date_lag_stats(spark: SparkSession, base: str) -> DataFrame:
@@ -284,6 +291,11 @@ def feature_profile_after_build(spark: SparkSession, base: str) -> DataFrame:
     return round_doubles(profile.column_profile(feats))
 
 
+def feature_correlation(spark: SparkSession, base: str) -> DataFrame:
+    """Correlation of each pair among the model inputs and the label, over the training features."""
+    return pairwise_correlation(train_features(spark, base), [*feature_names(DEFAULT_NEW_FEATURES), LABEL])
+
+
 def approx_lag_medians(spark: SparkSession, base: str) -> DataFrame:
     """Approximate median (rank error at most 0.001 n) and exact count of each lag column."""
     med = approx_medians(_rows(spark, base), LAG_COLS, accuracy=10000)
