@@ -44,9 +44,11 @@ def autocorrelation_table(df: DataFrame) -> DataFrame:
     return df.groupBy(STOCK).agg(autocorrelation_expr().alias("AUTO_CORR"))
 
 
-def autocorrelation(df: DataFrame) -> tuple[DataFrame, list[str]]:
-    """AUTO_CORR on every row of the stock (a window over the stock; no join)."""
+def autocorrelation(df: DataFrame, so_far: bool = False) -> tuple[DataFrame, list[str]]:
+    """AUTO_CORR on every row of the stock (a window over the stock; no join), or over its rows up to the row's DATE."""
     w = Window.partitionBy(STOCK)
+    if so_far:
+        w = w.orderBy(DATE).rangeBetween(Window.unboundedPreceding, Window.currentRow)
     return df.withColumn("AUTO_CORR", autocorrelation_expr(over=w)), ["AUTO_CORR"]
 
 

@@ -144,17 +144,21 @@ def golden_cross(df: DataFrame, short_window: int = 5, long_window: int = 20,
     return df.drop("_short_mean", "_long_mean", "_short_ema", "_long_ema"), ["GOLDEN_CROSS"]
 
 
-def _stock_median(c: str) -> Column:
-    """Exact median over the row's stock (a group bounded by the date span)."""
+def _stock_median(c: str, so_far: bool = False) -> Column:
+    """Exact median over the row's stock (a group bounded by the date span), or over its rows up to the row's DATE."""
+    if so_far:
+        until = Window.partitionBy(STOCK).orderBy(DATE).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+        return F.percentile(c, F.lit(0.5)).over(until)
     return F.median(c).over(Window.partitionBy(STOCK))
 
 
-def mfi(df: DataFrame, window: int = 20) -> tuple[DataFrame, list[str]]:
+def mfi(df: DataFrame, window: int = 20, so_far: bool = False) -> tuple[DataFrame, list[str]]:
     """Money-flow index from the signed typical value tp = mean(R_1..20) mean(V_1..20).
 
     P and N sum tp over the stock's last ``window`` rows where it rose or fell
     against the previous row. N = 0 with P != 0 gives 100; an undefined ratio
     takes the stock's median MFI, else 0. tp is signed, so MFI is unbounded.
+    With ``so_far`` the median covers the stock's rows up to the row's own DATE.
     """
     w = Window.partitionBy(STOCK).orderBy(*STOCK_ORDER)
     frame = w.rowsBetween(-(window - 1), 0)
@@ -171,15 +175,16 @@ def mfi(df: DataFrame, window: int = 20) -> tuple[DataFrame, list[str]]:
         F.lit(100.0) - div(F.lit(100.0), F.lit(1.0) + div(F.col("_P"), F.col("_N")))
     )
     df = df.withColumn("_mfi", raw)
-    df = df.withColumn("MFI", F.coalesce(F.col("_mfi"), _stock_median("_mfi"), F.lit(0.0)))
+    df = df.withColumn("MFI", F.coalesce(F.col("_mfi"), _stock_median("_mfi", so_far), F.lit(0.0)))
     return df.drop("_tp", "_up", "_dn", "_P", "_N", "_mfi"), ["MFI"]
 
 
-def adl(df: DataFrame, window: int = 20) -> tuple[DataFrame, list[str]]:
+def adl(df: DataFrame, window: int = 20, so_far: bool = False) -> tuple[DataFrame, list[str]]:
     """Accumulation-distribution line: running sum of money-flow volume per stock.
 
     H, L = max, min of R_1 over the last ``window`` rows; MFV = ((R_1 - L) - (H - R_1))
-    / (H - L + 1e-8) V_1, a missing MFV taking the stock's median MFV.
+    / (H - L + 1e-8) V_1, a missing MFV taking the stock's median MFV
+    (with ``so_far``, that of its rows up to the row's own DATE).
     """
     w = Window.partitionBy(STOCK).orderBy(*STOCK_ORDER)
     frame = w.rowsBetween(-(window - 1), 0)
@@ -187,19 +192,20 @@ def adl(df: DataFrame, window: int = 20) -> tuple[DataFrame, list[str]]:
     df = df.withColumns({"_H": F.max(r).over(frame), "_L": F.min(r).over(frame)})
     mfv = div((r - F.col("_L")) - (F.col("_H") - r), F.col("_H") - F.col("_L") + F.lit(EPS)) * F.col(vol(1))
     df = df.withColumn("_mfv", mfv)
-    df = df.withColumn("_mfv", F.coalesce(F.col("_mfv"), _stock_median("_mfv")))
+    df = df.withColumn("_mfv", F.coalesce(F.col("_mfv"), _stock_median("_mfv", so_far)))
     df = df.withColumn("ADL", F.sum("_mfv").over(w.rowsBetween(Window.unboundedPreceding, 0)))
     return df.drop("_H", "_L", "_mfv"), ["ADL"]
 
 
-def atr(df: DataFrame, window: int = 14, sector_fallback: bool = True) -> tuple[DataFrame, list[str]]:
+def atr(df: DataFrame, window: int = 14, sector_fallback: bool = True, so_far: bool = False) -> tuple[DataFrame, list[str]]:
     """Average true range of R_1 per stock.
 
     H, L over the stock's last ``window`` rows, c = R_1 of the stock's previous
     row; TR = max(H - L, |H - c|), NULL if c or H is missing, filled with the
     stock's median TR. ATR = mean TR over the last ``window`` rows, then the
     stock's median ATR, then the median ATR of the row's SECTOR (an eager step,
-    which writes the rows' sectors and ranges to the shared folder).
+    which writes the rows' sectors and ranges to the shared folder). With ``so_far``
+    all three medians cover rows up to the row's own DATE only.
     """
     w = Window.partitionBy(STOCK).orderBy(*STOCK_ORDER)
     frame = w.rowsBetween(-(window - 1), 0)
@@ -212,17 +218,20 @@ def atr(df: DataFrame, window: int = 14, sector_fallback: bool = True) -> tuple[
         F.greatest(F.col("_H") - F.col("_L"), F.abs(F.col("_H") - F.col("_c"))),
     )
     df = df.withColumn("_tr", tr)
-    df = df.withColumn("_tr", F.coalesce(F.col("_tr"), _stock_median("_tr")))
+    df = df.withColumn("_tr", F.coalesce(F.col("_tr"), _stock_median("_tr", so_far)))
     df = df.withColumn("_atr", F.avg("_tr").over(frame))
-    df = df.withColumn("_atr", F.coalesce(F.col("_atr"), _stock_median("_atr")))
+    df = df.withColumn("_atr", F.coalesce(F.col("_atr"), _stock_median("_atr", so_far)))
     if sector_fallback and SECTOR in df.columns:
-        # The exact sector median reads its input several times, so the two columns
-        # that it needs are written once; without that, each read re-runs the windows.
-        ranges = materialize(df.where(F.col(SECTOR).isNotNull()).select(SECTOR, "_atr"), "atr")
-        sector = exact_medians_wide(ranges, ["_atr"], [SECTOR])
-        sector = sector.withColumnRenamed("_atr", "_sector_atr")
-        # One row per sector code, a table bounded by the code list.
-        df = join_small(df, sector, [SECTOR], "left")
+        # The exact sector median reads its input several times, so the columns that
+        # it needs are written once; without that, each read re-runs the windows.
+        ranges = materialize(df.where(F.col(SECTOR).isNotNull()).select(SECTOR, DATE, "_atr"), "atr")
+        keys = [SECTOR]
+        if so_far:  # only the days on which a sector has a row without a range (mostly a stock's first)
+            keys = [SECTOR, DATE]
+            open_days = ranges.where(F.col("_atr").isNull()).select(SECTOR, F.col(DATE).alias("_day")).distinct()
+            ranges = ranges.join(open_days, SECTOR).where(F.col(DATE) <= F.col("_day")).select(SECTOR, F.col("_day").alias(DATE), "_atr")
+        sector = exact_medians_wide(ranges, ["_atr"], keys).withColumnRenamed("_atr", "_sector_atr")
+        df = join_small(df, sector, keys, "left")
         df = df.withColumn("ATR", F.coalesce(F.col("_atr"), F.col("_sector_atr"))).drop("_sector_atr")
     else:
         df = df.withColumn("ATR", F.col("_atr"))

@@ -85,15 +85,17 @@ def _resolve(selected, registry, what: str, strict: bool) -> list[str]:
     return [n for n in names if n in registry]
 
 
-def indicator_pipeline(df: DataFrame, selected_features="all", strict: bool = False) -> tuple[DataFrame, list[str]]:
-    """Apply indicators by name, in the order given, with default parameters.
+def indicator_pipeline(
+    df: DataFrame, selected_features="all", strict: bool = False, options: dict[str, dict] | None = None
+) -> tuple[DataFrame, list[str]]:
+    """Apply indicators by name, in the order given, with default parameters but for those in ``options``.
 
     Unknown names are reported: a warning, or an error with ``strict``.
     Returns the widened table and the names of the new columns.
     """
     names: list[str] = []
     for name in _resolve(selected_features, INDICATORS, "indicators", strict):
-        df, new = INDICATORS[name](df)
+        df, new = INDICATORS[name](df, **(options or {}).get(name, {}))
         names += new
     return df, names
 
@@ -176,6 +178,20 @@ def test_feature_build(panel: DataFrame, medians: DataFrame | None = None) -> tu
     return feats, names + more
 
 
+def dated_feature_build(panel: DataFrame, medians: DataFrame, spike_threshold: float | None) -> tuple[DataFrame, list[str]]:
+    """As ``test_feature_build``, but no feature of a row depends on rows of a later DATE.
+
+    Missing lags are filled with the given ``medians`` and volume spikes are cut at the
+    given threshold, both from the training rows. Adding later rows changes nothing.
+    """
+    filled = materialize(impute_median(panel, LAG_COLS, medians), "filled")
+    options = {name: {"so_far": True} for name in ("autocorrelation", "mfi", "adl", "atr")}
+    options["volume_spike_detection"] = {"threshold": float("inf") if spike_threshold is None else spike_threshold}
+    feats, names = indicator_pipeline(filled, options=options)
+    feats, _, more = group_feature_pipeline(materialize(feats, "indicators"))
+    return feats, names + more
+
+
 def feature_matrix(feats: DataFrame, names: list[str], vector: bool = False) -> DataFrame:
     """``ID``, a 97-double ``features`` array (NaN for missing) and a 0/1 ``label``.
 
@@ -194,6 +210,7 @@ __all__ = [
     "INDICATORS",
     "UnknownNameError",
     "clean_training_rows",
+    "dated_feature_build",
     "feature_matrix",
     "feature_names",
     "feature_pipeline",
