@@ -45,7 +45,8 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """All documents packed into sequences of 4,096 ids; ids are given by their checksum."""
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     packed = pack_documents(docs, f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json")
-    return packed.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return packed.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
 
 
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:

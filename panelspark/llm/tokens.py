@@ -17,7 +17,7 @@ from pathlib import Path
 from tokenizers import Tokenizer
 
 #: Pieces remembered by a worker; the memory is emptied when full, which changes no result.
-REMEMBERED_PIECES = 400_000
+REMEMBERED_PIECES = 1_000_000
 #: Longer pieces are rare and not remembered.
 LONGEST_PIECE = 48
 
