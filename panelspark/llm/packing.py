@@ -44,14 +44,14 @@ class Index:
         size = K1 * (1 - B + B * lengths / lengths.mean())
         self.weight = self.rarity[term] * often * (K1 + 1) / (often + size[self.doc])
 
-    def neighbours(self, seed: int, used: np.ndarray) -> Iterator[int]:
+    def neighbours(self, seed: int, used: np.ndarray | None = None) -> Iterator[int]:
         """All documents not ``used`` so far that share a term with the seed: first those that share its rarest terms, best first.
 
         Ties go to the earlier one. More common terms are looked up only when the documents found so far are used up.
         """
         terms = np.unique(self.ids[seed])
         terms = terms[self.rarity[terms] > 0]
-        terms, seen = terms[np.argsort(-self.rarity[terms], kind="stable")], used.copy()
+        terms, seen = terms[np.argsort(-self.rarity[terms], kind="stable")], np.zeros(len(self.ids), dtype=bool) if used is None else used.copy()
         for at in range(0, len(terms), QUERY_TERMS):
             spans = [slice(self.start[t], self.start[t + 1]) for t in terms[at : at + QUERY_TERMS]]
             docs = np.concatenate([self.doc[s] for s in spans])

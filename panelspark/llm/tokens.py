@@ -24,8 +24,8 @@ LONGEST_PIECE = 48
 _PIECES = re.compile("[\t-\r ]*[^\t-\r ]+|[\t-\r ]+")
 _WIDE_SPACE = re.compile("[\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
 _SPACE_RUN = re.compile("[\t-\r ][\t-\r ]")
-#: A word of Latin letters, which are never joined with the marks after it, nor with each other before encoding.
-_LATIN = re.compile("([A-Za-zÀ-ÖØ-öø-įı-ɏ]+)([.,;:!?]*)")
+#: A word of Latin letters, which are never joined with the marks after it (but an apostrophe), nor with each other before encoding.
+_LATIN = re.compile("([A-Za-zÀ-ÖØ-öø-įı-ɏ]+)([!-&(-/:-@[-`{-~]*)")
 
 
 @cache
@@ -66,25 +66,27 @@ class PieceMemory(dict):
         self.keep = keep
         self.model = self.tokenizer.model
         self.letters = _Letters(self.tokenizer)
-        self.space = self.letters.seen(" a")[:-1]
-        self.marks: dict[str, int | bytes] = {}
+        self.start, self.space = (self.letters.seen(text)[:-1] for text in ("a", " a"))
+        self.marks = _Marks(self)
         self.newline = self.whole("\n")
         self.starts = _Starts(self)
 
     def whole(self, text: str) -> int | bytes:
         return self.keep(self.tokenizer.encode(text, add_special_tokens=False).ids)
 
+    def word(self, before: str, word: str) -> int | bytes:
+        """The value of Latin letters after what the model sees ``before`` them."""
+        return self.keep([t.id for t in self.model.tokenize(before + word.translate(self.letters))])
+
     def __missing__(self, piece: str) -> int | bytes:
         if len(piece) > LONGEST_PIECE:
             return self.whole(" " + piece)
         if latin := _LATIN.fullmatch(piece):
             word, marks = latin.groups()
             if marks:
-                if marks not in self.marks:
-                    self.marks[marks] = self.whole(marks)
                 found = self[word] + self.marks[marks]
             else:
-                found = self.keep([t.id for t in self.model.tokenize(self.space + word.translate(self.letters))])
+                found = self.word(self.space, word)
         else:
             first, *rest = _PIECES.findall(" " + piece)
             found = self[first[1:]] if rest and first[1:2] > " " else self.whole(first)
@@ -108,20 +110,34 @@ class PieceMemory(dict):
         return out[:-1]
 
 
-class _Starts(dict):
-    """Values of pieces at the start of a line, where no space precedes."""
+class _Marks(dict):
+    """Values of marks that follow letters."""
 
     def __init__(self, memory: PieceMemory) -> None:
         super().__init__()
         self.memory = memory
 
+    def _value(self, piece: str) -> int | bytes:
+        return self.memory.whole(piece)
+
     def __missing__(self, piece: str) -> int | bytes:
-        found = self.memory.whole(piece)
+        found = self._value(piece)
         if len(self) < REMEMBERED_PIECES // 4 and len(piece) <= LONGEST_PIECE:
             self[piece] = found
         return found
 
 
+class _Starts(_Marks):
+    """Values of pieces at the start of a line, where no space precedes."""
+
+    def _value(self, piece: str) -> int | bytes:
+        if len(piece) > LONGEST_PIECE or not (latin := _LATIN.fullmatch(piece)):
+            return self.memory.whole(piece)
+        word, marks = latin.groups()
+        found = self.memory.word(self.memory.start, word)
+        return found + self.memory.marks[marks] if marks else found
+
+
 @cache
 def count_memory(path: str) -> PieceMemory:
     return PieceMemory(path, len)
