@@ -26,7 +26,7 @@ from panelspark.llm.words import Words, text_chunks, windows
 STATISTICS = [
     "log_words", "upper_share", "digit_share", "symbol_share", "exclamation_share", "mark_share", "word_bytes",
     "distinct_words", "repeated_neighbours", "commonest_word", "distinct_triples", "words_per_line",
-]
+]
 TREES, DEPTH, LASSO = 24, 3, 0.001
 
 _KIND = np.zeros(256, dtype=np.uint8)
