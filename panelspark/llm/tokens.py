@@ -16,8 +16,8 @@ from pathlib import Path
 
 from tokenizers import Tokenizer
 
-#: Pieces remembered by a worker; the memory is emptied when full, which changes no result.
-REMEMBERED_PIECES = 1_000_000
+#: Pieces remembered by a worker. When half of them are new, those not seen lately are forgotten, which changes no result.
+REMEMBERED_PIECES = 400_000
 #: Longer pieces are rare and not remembered.
 LONGEST_PIECE = 48
 
@@ -62,6 +62,7 @@ class PieceMemory(dict):
 
     def __init__(self, path: str, keep: Callable[[list[int]], int | bytes]) -> None:
         super().__init__()
+        self.older: dict[str, int | bytes] = {}
         self.tokenizer = load_tokenizer(path)
         self.keep = keep
         self.model = self.tokenizer.model
@@ -79,6 +80,9 @@ class PieceMemory(dict):
         return self.keep([t.id for t in self.model.tokenize(before + word.translate(self.letters))])
 
     def __missing__(self, piece: str) -> int | bytes:
+        if (found := self.older.get(piece)) is not None:
+            self[piece] = found
+            return found
         if len(piece) > LONGEST_PIECE:
             return self.whole(" " + piece)
         if latin := _LATIN.fullmatch(piece):
@@ -97,7 +101,8 @@ class PieceMemory(dict):
 
     def values(self, text: str) -> list[int | bytes]:
         """The values of a text's pieces, in order."""
-        if len(self) > REMEMBERED_PIECES:
+        if len(self) > REMEMBERED_PIECES // 2:
+            self.older = self.copy()
             self.clear()
         if not text.isascii() and _WIDE_SPACE.search(text):
             return [self.whole(text)]
