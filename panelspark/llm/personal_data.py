@@ -35,6 +35,8 @@ PATTERNS = {
 }
 REPLACEMENTS = {EMAIL: "[EMAIL]", IP: "[IP]", CARD: "[CARD]", PHONE: "[PHONE]", REMOVED: "[REMOVED]"}
 _TERM = r"[\p{L}\p{N}_]{3,}"
+#: Finding a position in a text runs over all before it, so texts are read in pieces of this size.
+_PIECE_CHARS = 1024
 
 
 @dataclass(frozen=True)
@@ -45,6 +47,8 @@ class Disclosure:
     remove: float = 0.95
     #: Different texts in which term and entity must stand together; copies of a text add none.
     least_texts: int = 3
+    #: Least share of the entity's texts in which the term stands: a name does, a word of some page's subject does not.
+    least_share: float = 0.5
 
 
 def _is_personal(kind: str, match: Column) -> Column:
@@ -64,19 +68,39 @@ def _personal_filter(kind: str) -> Callable[[Column], Column]:
 
 def _located(text: Column, pattern: Column, kind: Column) -> Column:
     """Spans ``start, kind, end, value`` of all matches, in code points: the text between matches gives their places."""
-    matches = F.regexp_extract_all(text, pattern, F.lit(0))
     between = F.transform(F.split(text, pattern, -1), F.length)
+
+    def spans(matches: Column) -> Column:
+        ends = _running(F.zip_with(F.slice(between, 1, F.size(matches)), matches, lambda gap, m: gap + F.length(m)), lambda x, y: x + y)
+        span = lambda m, end: F.struct((end - F.length(m)).alias("start"), kind.alias("kind"), end.alias("end"), m.alias("value"))
+        return F.zip_with(matches, ends, span)
+
     empty = F.expr("cast(array() as array<struct<start: int, kind: int, end: int, value: string>>)")
+    return F.when(F.rlike(text, pattern), _once(F.regexp_extract_all(text, pattern, F.lit(0)), spans)).otherwise(empty)
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` where the value is computed once, however often and in whatever loop it is read."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _running(values: Column, join: Callable[[Column, Column], Column]) -> Column:
+    """Each value of an array joined with all before it.
+
+    Each pass doubles how far back the values reach. A fold that gathers an array would
+    copy it for every item.
+    """
+
+    def scan(values: Column) -> Column:
+        passes = F.ceil(F.log2(F.greatest(F.size(values), F.lit(2)))).cast("int")
+        steps = F.transform(F.sequence(F.lit(0), passes - 1), lambda k: F.pow(F.lit(2), k).cast("int"))
 
-    def add(state: Column, pair: Column) -> Column:
-        start = state["at"] + pair["gap"]
-        end = start + F.length(pair["value"])
-        span = F.struct(start.alias("start"), kind.alias("kind"), end.alias("end"), pair["value"].alias("value"))
-        return F.struct(end.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
+        def reach(held: Column, step: Column) -> Column:
+            return F.transform(held, lambda x, i: F.when(i >= step, join(x, F.get(held, i - step))).otherwise(x))
 
-    pairs = F.zip_with(F.slice(between, 1, F.size(matches)), matches, lambda g, m: F.struct(g.alias("gap"), m.alias("value")))
-    start = F.struct(F.lit(0).alias("at"), empty.alias("spans"))
-    return F.when(F.rlike(text, pattern), F.aggregate(pairs, start, add, lambda s: s["spans"])).otherwise(empty)
+        return F.aggregate(steps, values, reach)
+
+    return _once(values, scan)
 
 
 def base_spans(text: Column) -> Column:
@@ -95,7 +119,7 @@ def revealing_terms(found: DataFrame, rule: Disclosure) -> DataFrame:
     and both together are counted in different whole texts, without the personal data.
     """
     with Scratch(found.sparkSession, "revealing-terms") as scratch:
-        rest = F.lower(_replaced(F.col("text"), F.col("spans"), lambda s: F.lit(" ")))
+        rest = F.lower(_blanked(F.col("text"), F.col("spans")))
         words = F.array_join(F.array_distinct(F.regexp_extract_all(rest, F.lit(_TERM), F.lit(0))), " ")
         texts = found.where("text is not null").select(
             F.xxhash64("text").alias("key"), F.array_distinct("spans.value").alias("entities"), words.alias("words")
@@ -106,7 +130,8 @@ def revealing_terms(found: DataFrame, rule: Disclosure) -> DataFrame:
         pairs = held.join(entities, "entity").select("entity", "n_entity", F.explode(F.split("words", " ")).alias("term"))
         # grouped by one struct, so that the texts of a frequent entity are counted in many tasks
         pairs = pairs.where("term != ''").groupBy(F.struct("entity", "n_entity", "term").alias("pair")).agg(F.count("*").alias("n_both"))
-        pairs = scratch.save(pairs.where(F.col("n_both") >= rule.least_texts).select("pair.*", "n_both"), "pairs")
+        pairs = pairs.select("pair.*", "n_both").where(F.col("n_both") >= F.greatest(F.lit(rule.least_texts), rule.least_share * F.col("n_entity")))
+        pairs = scratch.save(pairs, "pairs")
         if pairs.isEmpty():
             return materialize(pairs.select("entity", "term", F.lit(0.0).alias("disclosure")), "revealing-terms")
         held_by = texts.select(F.explode(F.split("words", " ")).alias("term")).groupBy("term").agg(F.count("*").alias("n_term"))
@@ -137,12 +162,12 @@ def personal_spans(docs: DataFrame, rule: Disclosure = Disclosure()) -> DataFram
         F.array_join(F.sort_array(F.collect_set(F.when(~removed, F.col("term")))), "|").alias("_general"),
     )
     joined = found.withColumn("_text", F.xxhash64("text")).join(marks, "_text", "left")
+    joined = joined.withColumn("_rest", F.when(F.col("_removed").isNotNull(), _blanked(F.col("text"), F.col("spans"))))
     spans = [F.col("spans")]
     for name, kind in (("_removed", REMOVED), ("_general", GENERAL)):
         pattern = F.concat(F.lit(r"(?iu)(?<![\p{L}\p{N}_])(?:"), F.col(name), F.lit(r")(?![\p{L}\p{N}_])"))
-        terms = F.when(F.length(name) > 0, _located(F.col("text"), pattern, F.lit(KINDS.index(kind))))
-        outside = lambda t: ~F.exists("spans", lambda s: (s["start"] < t["end"]) & (t["start"] < s["end"]))
-        spans.append(F.coalesce(F.filter(terms, outside), F.slice("spans", 1, 0)))
+        terms = F.when(F.length(name) > 0, _located(F.col("_rest"), pattern, F.lit(KINDS.index(kind))))
+        spans.append(F.coalesce(terms, F.slice("spans", 1, 0)))
     return joined.withColumn("spans", F.array_sort(F.concat(*spans))).select(*found.columns)
 
 
@@ -152,20 +177,36 @@ def redact(text: Column, spans: Column) -> Column:
     Of overlapping spans the first one gives the mark, and all they cover goes.
     """
     marks = F.create_map(*(F.lit(x) for kind, mark in REPLACEMENTS.items() for x in (KINDS.index(kind), mark)))
-    return _replaced(text, spans, lambda s: F.coalesce(marks[s["kind"]], F.concat(F.substring(s["value"], 1, 1), F.lit("."))))
+    own = lambda s: F.coalesce(marks[s["kind"]], F.concat(F.substring(s["value"], 1, 1), F.lit(".")))
+    return _replaced(text, spans, lambda s, start: F.when(s["start"] == start, own(s)).otherwise(""))
 
 
-def _replaced(text: Column, spans: Column, mark: Callable[[Column], Column]) -> Column:
-    def add(state: Column, s: Column) -> Column:
-        gap = F.substring(text, state["at"] + 1, s["start"] - state["at"])
-        new = F.array_append(F.array_append(state["parts"], gap), mark(s))
-        return F.struct(
-            F.greatest(state["at"], s["end"]).alias("at"),
-            F.when(s["start"] >= state["at"], new).otherwise(state["parts"]).alias("parts"),
-        )
+def _blanked(text: Column, spans: Column) -> Column:
+    """The text with spaces in place of the spans, so that all else keeps its position."""
+    return _replaced(text, spans, lambda s, start: F.repeat(F.lit(" "), s["end"] - start))
 
-    start = F.struct(F.lit(0).alias("at"), F.expr("cast(array() as array<string>)").alias("parts"))
-    clean = F.aggregate(
-        spans, start, add, lambda s: F.concat(F.array_join(s["parts"], ""), F.substring(text, s["at"] + 1, F.length(text)))
-    )
-    return F.when(F.size(spans) > 0, clean).otherwise(text)
+
+def _replaced(text: Column, spans: Column, mark: Callable[[Column, Column], Column]) -> Column:
+    """The text with ``mark(span, start)`` for each span; ``start`` is the first position that no earlier span covers."""
+
+    def replaced(pieces: Column, covered: Column) -> Column:
+        def part(s: Column, i: Column) -> Column:
+            before = F.when(i > 0, F.get(covered, i - 1)).otherwise(0)
+            start = F.greatest(before, s["start"])
+            return F.concat(_between(pieces, before, start), mark(s, start))
+
+        return F.concat(F.array_join(F.transform(spans, part), ""), _between(pieces, F.element_at(covered, -1), F.length(text)))
+
+    pieces = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_PIECE_CHARS}}}"), F.lit(0))
+    covered = _running(F.transform(spans, lambda s: s["end"]), F.greatest)
+    return F.when(F.size(spans) > 0, _once(pieces, lambda p: _once(covered, lambda c: replaced(p, c)))).otherwise(text)
+
+
+def _between(pieces: Column, start: Column, end: Column) -> Column:
+    """The characters from ``start`` to before ``end`` of a text cut into pieces."""
+    place = lambda at: F.floor(at / _PIECE_CHARS).cast("int")
+    piece = lambda at: F.coalesce(F.get(pieces, place(at)), F.lit(""))
+    first, skipped = start % _PIECE_CHARS + 1, place(end) - place(start) - 1
+    whole = F.when(skipped > 0, F.array_join(F.slice(pieces, place(start) + 2, skipped), "")).otherwise("")
+    across = F.concat(F.substring(piece(start), first, F.lit(_PIECE_CHARS)), whole, F.substring(piece(end), F.lit(1), end % _PIECE_CHARS))
+    return F.when(skipped < 0, F.substring(piece(start), first, end - start)).otherwise(across)

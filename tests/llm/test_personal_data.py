@@ -93,3 +93,21 @@ def test_copies_cancel_out_and_a_shared_line_counts(spark):
     found = marked_terms(spark, [*pages, *signed, *other, *pages[:1] * 200])
     assert all(found[i] == {"Zorblat"} for i in range(5))
     assert all(found[i] == {"Quixnor"} for i in range(5, 11))
+
+
+def test_pages_that_share_an_address_keep_their_subject_words(spark):
+    """The name beside a site's address goes; words that stand on that site only, but on some of its pages, stay."""
+    rnd = random.Random(13)
+    subjects = [f"subject{i}" for i in range(100)]
+    site = [f"{' '.join(rnd.sample(subjects, 12))} ask Zorblat at desk@made.up" for _ in range(400)]
+    found = marked_terms(spark, site + [f"page{i} ask at home" for i in range(400)])
+    assert all(found[i] == {"Zorblat"} for i in range(400)) and not any(found[i] for i in range(400, 800))
+
+
+def test_texts_with_very_many_addresses(spark):
+    """Positions and redaction across the parts in which a long text is handled, with letters beyond 16 bits."""
+    listed = [f"𝒳é{'long ' * (i % 700 == 0) * 900}u{i}@made.up" for i in range(60_000)]
+    rows = spark.createDataFrame([(" ".join(listed),), ("x" * 2048 + " a@made.up",), ("a@made.up" + "y " * 1024,)], "text string")
+    clean = rows.select("text", redact(F.col("text"), base_spans(F.col("text")))).collect()
+    for text, found in clean:
+        assert found == re.sub(PLAIN["email"], "[EMAIL]", text)
