@@ -2,8 +2,8 @@
 
 Every run of ``seed_words`` words of the benchmark is hashed, and documents are
 scanned for the same hashes in one pass. Where a document and an item share seeds,
-the seeds are tiled: the longest common run of words not yet marked is marked in
-both texts, again and again, until none of seed length is left. The share of an
+their longest common runs of words are tiled: the longest run not yet marked is marked
+in both texts, again and again, until none of seed length is left. The share of an
 item's words under tiles tells how much of it the document holds, in any order.
 """
 
@@ -21,20 +21,15 @@ from panelspark.llm.words import PUNCTUATION, SPACES, text_chunks, windows
 #: Benchmark text sent to the workers at a time; a larger benchmark takes more scans of the documents.
 BLOCK_BYTES = 32 << 20
 _FILTER_BITS = 22
+#: In place of a word before or after a text; a document's edge never equals an item's.
+_TEXT_EDGE, _ITEM_EDGE = np.uint64(0), ~np.uint64(0)
 
 
-def longest_tiles(pairs: np.ndarray, seed_words: int) -> list[tuple[int, int, int]]:
-    """Greedy tiles ``(document word, item word, length)`` from seed matches ``(document word, item word)``.
+def longest_tiles(runs: np.ndarray, seed_words: int) -> list[tuple[int, int, int]]:
+    """Greedy tiles ``(document word, item word, length)`` from all longest common runs, given in the same form.
 
     Ties go to the earliest place in the item, then in the document.
     """
-    diagonal = pairs[:, 0] - pairs[:, 1]
-    pairs = pairs[np.lexsort((pairs[:, 1], diagonal))]
-    diagonal = np.sort(diagonal)
-    cuts = np.flatnonzero((np.diff(diagonal) != 0) | (np.diff(pairs[:, 1]) != 1)) + 1
-    first = np.concatenate([[0], cuts])
-    length = np.diff(np.concatenate([first, [len(pairs)]])) + seed_words - 1
-    runs = np.column_stack([pairs[first], length])
     tiles = []
     while len(runs):
         best = runs[np.lexsort((runs[:, 0], runs[:, 1], -runs[:, 2]))[0]]
@@ -53,33 +48,80 @@ def longest_tiles(pairs: np.ndarray, seed_words: int) -> list[tuple[int, int, in
     return tiles
 
 
+def neighbours(hashes: np.ndarray, first: np.ndarray, size: int, edge: np.uint64) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Places of all runs of ``size`` words inside one text, and hashes of the words before and after each.
+
+    Text ``i`` has the words ``first[i]:first[i + 1]``. ``edge`` stands for the word before or after a text.
+    """
+    text = np.repeat(np.arange(len(first) - 1), np.diff(first))
+    place = np.arange(max(0, len(hashes) - size + 1))
+    place = place[text[place] == text[place + size - 1]]
+    around = np.concatenate([[edge], hashes, [edge]])
+    before = np.where(place == first[text[place]], edge, around[place])
+    after = np.where(place + size == first[text[place] + 1], edge, around[place + size + 1])
+    return place, before, after
+
+
 class Seeds:
-    """Seed hashes of a block of benchmark items, sorted for lookup."""
+    """Seeds of a block of benchmark items, sorted to find where common runs of words start and end.
+
+    A common run starts at equal seeds with different words before them, and ends at
+    equal seeds with different words after them. Only those are listed, so a word that is
+    repeated a million times costs no more than its places.
+    """
 
     def __init__(self, items: list[tuple[int, str]], seed_words: int) -> None:
         self.size = seed_words
         self.ids = np.array([i for i, _ in items], dtype=np.int64)
-        hashes, item, place = [np.empty(0, np.uint64)], [np.empty(0, np.int64)], [np.empty(0, np.int64)]
         self.lengths = np.zeros(len(items), dtype=np.int64)
+        parts = []
         for row, words in text_chunks(pa.array([t for _, t in items], pa.string()), SPACES + PUNCTUATION):
-            for i in range(len(words.first) - 1):
-                own = windows(words.hashes[words.first[i] : words.first[i + 1]], seed_words)
-                self.lengths[row + i] = words.first[i + 1] - words.first[i]
-                hashes.append(own)
-                item.append(np.full(len(own), row + i))
-                place.append(np.arange(len(own)))
-        order = np.argsort(np.concatenate(hashes), kind="stable")
-        self.hashes, self.item, self.place = (np.concatenate(x)[order] for x in (hashes, item, place))
+            texts = len(words.first) - 1
+            self.lengths[row : row + texts] = np.diff(words.first)
+            place, before, after = neighbours(words.hashes, words.first, seed_words, _ITEM_EDGE)
+            item = words.text[place]
+            parts.append((windows(words.hashes, seed_words)[place], before, after, row + item, place - words.first[item]))
+        none = [np.empty(0, np.uint64)] * 3 + [np.empty(0, np.int64)] * 2
+        hashes, before, after, item, place = (np.concatenate(x) for x in zip(none, *parts, strict=True))
+        self.hashes, seed, count = np.unique(hashes, return_inverse=True, return_counts=True)
+        self.first = np.concatenate([[0], np.cumsum(count)])
+        self.sides = []
+        for side in (before, after):
+            key = _side_key(seed, side)
+            order = np.argsort(key, kind="stable")
+            self.sides.append((key[order], item[order], place[order]))
         self.maybe = np.zeros(1 << _FILTER_BITS, dtype=bool)
         self.maybe[self.hashes >> np.uint64(64 - _FILTER_BITS)] = True
 
-    def matches(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Places in ``hashes``, items and places in the items of all equal seeds."""
-        at = np.flatnonzero(self.maybe[hashes >> np.uint64(64 - _FILTER_BITS)])
-        low = np.searchsorted(self.hashes, hashes[at], "left")
-        count = np.searchsorted(self.hashes, hashes[at], "right") - low
-        seed = np.repeat(low - np.cumsum(count) + count, count) + np.arange(count.sum())
-        return np.repeat(at, count), self.item[seed], self.place[seed]
+    def runs(self, hashes: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, ...]:
+        """All longest common runs of texts and items: text, item, place in the text, place in the item, length."""
+        place, before, after = neighbours(hashes, first, self.size, _TEXT_EDGE)
+        own = windows(hashes, self.size)[place] if len(place) else np.empty(0, np.uint64)
+        at = np.flatnonzero(self.maybe[own >> np.uint64(64 - _FILTER_BITS)])
+        seed = np.searchsorted(self.hashes, own[at])
+        held = self.hashes[np.minimum(seed, len(self.hashes) - 1)] == own[at] if len(self.hashes) else np.zeros(len(at), bool)
+        at, seed = at[held], seed[held]
+        ends = []
+        for (keys, items, places), side in zip(self.sides, (before, after), strict=True):
+            # of the seed's places in the items, those from ``low`` to before ``high`` have the same word beside them
+            key = _side_key(seed, side[at])
+            low, high = np.searchsorted(keys, key, "left"), np.searchsorted(keys, key, "right")
+            count = self.first[seed + 1] - self.first[seed] - (high - low)
+            which = np.repeat(np.arange(len(at)), count)
+            nth = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count) + self.first[seed][which]
+            nth += np.where(nth >= low[which], (high - low)[which], 0)
+            text = np.searchsorted(first, place[at[which]], "right") - 1
+            in_text, in_item = place[at[which]] - first[text], places[nth]
+            order = np.lexsort((in_item, in_text - in_item, items[nth], text))
+            ends.append([x[order] for x in (text, items[nth], in_text, in_item)])
+        # along each diagonal starts and ends alternate, so the n-th start belongs to the n-th end
+        (text, item, in_text, in_item), last = ends
+        return text, item, in_text, in_item, last[2] - in_text + self.size
+
+
+def _side_key(seed: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """Sorts by seed number, then by 40 bits of the word's hash."""
+    return (seed.astype(np.uint64) << np.uint64(40)) | (word >> np.uint64(24))
 
 
 def _scan(docs: DataFrame, seeds: Seeds, min_coverage: float) -> DataFrame:
@@ -90,17 +132,16 @@ def _scan(docs: DataFrame, seeds: Seeds, min_coverage: float) -> DataFrame:
         for batch in batches:
             found = []
             for row, words in text_chunks(batch.column(1), SPACES + PUNCTUATION):
-                at, item, place = seeds.matches(windows(words.hashes, seeds.size))
-                text = np.searchsorted(words.first, at, "right") - 1
-                inside = at + seeds.size <= words.first[text + 1]
-                at, item, place, text = at[inside], item[inside], place[inside], text[inside]
-                order = np.lexsort((item, text))
-                cuts = np.flatnonzero((np.diff(text[order]) != 0) | (np.diff(item[order]) != 0)) + 1
-                for own in np.split(order, cuts) if len(order) else []:
+                text, item, at, place, length = seeds.runs(words.hashes, words.first)
+                cuts = np.flatnonzero((np.diff(text) != 0) | (np.diff(item) != 0)) + 1
+                for own in np.split(np.arange(len(text)), cuts) if len(text) else []:
                     t, i = text[own[0]], item[own[0]]
-                    if len(np.unique(place[own])) * seeds.size < min_coverage * seeds.lengths[i]:
+                    under = np.zeros(seeds.lengths[i] + 1, dtype=np.int64)
+                    np.add.at(under, place[own], 1)
+                    np.add.at(under, place[own] + length[own], -1)
+                    if np.count_nonzero(np.cumsum(under)) < min_coverage * seeds.lengths[i]:
                         continue
-                    tiles = longest_tiles(np.column_stack([at[own] - words.first[t], place[own]]), seeds.size)
+                    tiles = longest_tiles(np.column_stack([at[own], place[own], length[own]]), seeds.size)
                     covered = sum(n for _, _, n in tiles) / seeds.lengths[i]
                     if covered >= min_coverage:
                         tiles.sort()

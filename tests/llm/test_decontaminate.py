@@ -2,9 +2,21 @@
 
 import random
 
-from panelspark.llm.decontaminate import benchmark_overlaps, longest_tiles
-
 import numpy as np
+import pyarrow as pa
+
+from panelspark.llm.decontaminate import Seeds, benchmark_overlaps, longest_tiles
+from panelspark.llm.words import text_chunks
+
+
+def common_runs(docs, items, size):
+    """The longest common runs ``(document word, item word, length)`` of each document and item."""
+    seeds = Seeds([*enumerate(items)], size)
+    found = {}
+    for row, words in text_chunks(pa.array(docs, pa.string())):
+        for text, item, *run in np.column_stack(seeds.runs(words.hashes, words.first)).tolist():
+            found.setdefault((row + text, item), []).append(tuple(run))
+    return found
 
 
 def plain_tiles(doc, item, size):
@@ -30,11 +42,19 @@ def plain_tiles(doc, item, size):
 
 def test_tiles_equal_plain_search():
     rnd = random.Random(5)
-    for _ in range(60):
-        doc, item = rnd.choices("abc", k=40), rnd.choices("abc", k=25)
-        seeds = [(d, i) for d in range(38) for i in range(23) if doc[d : d + 3] == item[i : i + 3]]
-        found = longest_tiles(np.array(seeds, dtype=np.int64), 3) if seeds else []
-        assert found == plain_tiles(doc, item, 3)
+    docs = [rnd.choices("abc", k=rnd.randint(0, 40)) for _ in range(30)]
+    items = [rnd.choices("abc", k=rnd.randint(0, 25)) for _ in range(12)] + [["a"] * 20]
+    runs = common_runs([" ".join(d) for d in docs], [" ".join(i) for i in items], 3)
+    for d, doc in enumerate(docs):
+        for i, item in enumerate(items):
+            own = runs.get((d, i))
+            found = longest_tiles(np.array(own, dtype=np.int64), 3) if own else []
+            assert found == plain_tiles(doc, item, 3)
+
+
+def test_a_word_repeated_very_often_is_listed_by_runs():
+    runs = common_runs(["so " * 1_000_000], ["so " * 300], 5)[0, 0]
+    assert len(runs) == 1_000_000 + 300 - 9 and max(n for _, _, n in runs) == 300
 
 
 def test_exact_reordered_and_clean(spark):
