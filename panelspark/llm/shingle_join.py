@@ -38,6 +38,8 @@ BAND_RATIO = 2
 SPARE_BLOCKS = 1.2
 #: 64-bit words of the bitwise parity sketch.
 SKETCH_WORDS = 8
+#: A group of equal sets that holds more than one in so many documents is joined by broadcast; there are fewer such groups.
+LARGE_GROUPS = 1000
 
 
 class Bands:
@@ -189,9 +191,12 @@ def similar_groups(
     with Scratch(docs.sparkSession, "similar-groups") as scratch:
         sets = scratch.save(_sets(docs, id_col, text_col, shingle_words, exact), "sets")
         some = sets.where("n_shingles > 0")
-        named = scratch.save(some.groupBy("print").agg(F.min("id").alias("rep")), "named")
-        copies = some.select("id", "print").join(named, "print").where("id <> rep")
-        copies = scratch.save(copies.distinct(), "copies")
+        named = scratch.save(some.groupBy("print").agg(F.min("id").alias("rep"), F.count("*").alias("n")), "named")
+        is_large = F.col("n") * LARGE_GROUPS > (named.agg(F.sum("n")).first()[0] or 0)
+        large, small = F.broadcast(named.where(is_large).drop("n")), named.where(~is_large).drop("n")
+        prints = some.select("id", "print")
+        copies = prints.join(large, "print").unionByName(prints.join(large, "print", "left_anti").join(small, "print"))
+        copies = scratch.save(copies.where("id <> rep").distinct(), "copies")
         chosen = some.join(copies, ["id", "print"], "left_anti")
         keyed = chosen.select(F.explode("keys").alias("key"), F.col("id").alias("rep"))
         shared = scratch.save(
