@@ -8,7 +8,7 @@ import pytest
 
 from panelspark.ml.validation import kfold_split, median_cut, stratified_split
 from panelspark.operators.medians import exact_medians
-from panelspark.operators.profile import std_of_rolling_std_long
+from panelspark.operators.profile import column_profile, std_of_rolling_std_long
 from panelspark.operators.sequence import with_positions
 from panelspark.operators.windows import ema, table_order_ema
 from panelspark.schema import CORRECTIONS_SCHEMA, PANEL_SCHEMA
@@ -140,3 +140,29 @@ def test_upsert_is_idempotent_and_order_free(spark):
     assert results[0] == results[1] == results[2]
     assert dict(results[0])[2] == 0.7 and dict(results[0])[9] == 0.1 and len(results[0]) == 6
     assert latest_versions(c1).count() == 2
+
+
+def test_profile_joins_frames_across_runs_and_moves_each_row_once(spark):
+    rng = np.random.default_rng(6)
+    values = np.where(rng.random(900) < 0.02, np.nan, rng.normal(1, 1, 900))
+    values[300:500] = -1.0  # whole runs without a logarithm
+    rows = [(i, None if np.isnan(x) else float(x), 2.5) for i, x in enumerate(values)]
+    df = spark.createDataFrame(rows, "ID long, a double, b double").repartition(7)
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "25")
+    try:
+        profile = column_profile(df, ["a", "b"])
+        found = {(r["column"], r["scale"]): r for r in profile.collect()}
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
+    plan = profile._jdf.queryExecution().optimizedPlan().toString()
+    assert "Generate" not in plan and "Window" not in plan
+    log = np.log(values[values > 0])
+    for scale, x in (("raw", values), ("log", log), ("log_squared", log**2)):
+        present = x[~np.isnan(x)]
+        sds = np.lib.stride_tricks.sliding_window_view(x, 20).std(axis=1, ddof=1)
+        row, z = found["a", scale], (present - present.mean()) / present.std()
+        expected = [present.mean(), present.std(), (z**3).mean(), (z**4).mean() - 3, np.nanstd(sds)]
+        assert [row[c] for c in ("mean", "std", "skewness", "kurtosis", "std_std")] == pytest.approx(expected, abs=1e-9)
+    constant = found["b", "raw"]
+    assert (constant["mean"], constant["std"], constant["skewness"], constant["kurtosis"], constant["std_std"]) == (2.5, 0, None, None, 0)
