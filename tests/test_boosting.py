@@ -88,3 +88,21 @@ def test_equal_rows_and_no_rows(spark):
     assert abs(chances(model, data)[(1.0, 1.0)] - 0.75) < 1e-9
     with pytest.raises(ValueError, match="no rows"):
         SymmetricTrees().fit(data.limit(0))
+
+
+@pytest.mark.parametrize("rounds", [3, 40])
+def test_every_row_of_a_large_table_is_fitted(spark, monkeypatch, rounds):
+    for name, value in {"SHARE_ROWS": 100, "MEMBERS": 2, "MEMBER_ROUNDS": 40}.items():
+        monkeypatch.setattr(boosting, name, value)
+    rows = np.random.default_rng(4).normal(size=(1500, 3))
+    data, seen, of_block = table(spark, rows, rows[:, 0] > 0), [], boosting.SymmetricTrees._block
+
+    def block(self, own, *rest):
+        seen.extend(tuple(r["features"]) for r in own.select("features").collect())
+        return of_block(self, own, *rest)
+
+    monkeypatch.setattr(boosting.SymmetricTrees, "_block", block)
+    model = SymmetricTrees(Settings(rounds=rounds, depth=2)).fit(data)
+    assert set(seen) == {tuple(r) for r in rows}
+    trees = model.trees.group_by("member").aggregate([("round", "count_distinct")])["round_count_distinct"].to_pylist()
+    assert set(trees) == {rounds}
