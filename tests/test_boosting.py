@@ -6,7 +6,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.functions import array_to_vector
 
 from panelspark.ml import boosting
-from panelspark.ml.boosting import Settings, SymmetricTrees
+from panelspark.ml.boosting import CELLS, Histograms, Settings, SymmetricTrees
 
 
 def table(spark, rows, up):
@@ -106,3 +106,15 @@ def test_every_row_of_a_large_table_is_fitted(spark, monkeypatch, rounds):
     assert set(seen) == {tuple(r) for r in rows}
     trees = model.trees.group_by("member").aggregate([("round", "count_distinct")])["round_count_distinct"].to_pylist()
     assert set(trees) == {rounds}
+
+
+def test_features_counted_in_pairs_give_the_sums_of_each():
+    draw = np.random.default_rng(5)
+    rows, values, own = draw.random((500, 5)), draw.integers(-99, 99, 500).astype(float), np.arange(0, 500, 3)
+    histograms = Histograms(rows)
+    for leaves in (1, 8, 16):
+        leaf = draw.integers(0, leaves, 500)
+        expected = np.zeros((5, leaves, CELLS))
+        for feature in range(5):
+            np.add.at(expected[feature], (leaf[own], histograms.cells[feature][own]), values[own])
+        assert np.array_equal(histograms.count(leaf, leaves, values, own), expected)
