@@ -41,6 +41,15 @@ def test_ema_long_history_with_gaps(spark):
             assert (g is None and want is None) or g == pytest.approx(want, abs=1e-12)
 
 
+def sorts(df):
+    return [line.split("Sort ")[1] for line in df._jdf.queryExecution().executedPlan().toString().splitlines() if " Sort [" in line]
+
+
+def test_moving_averages_share_one_sort(spark):
+    df = spark.createDataFrame([(1, 1, 1, 0.5)], "ID long, STOCK long, DATE long, x double")
+    assert len(sorts(ema(ema(df, "x", 5, "fast"), "x", 20, "slow"))) == 1
+
+
 def test_table_order_ema_spans_chunks(spark):
     rnd = random.Random(2)
     xs = [None if rnd.random() < 0.05 else rnd.uniform(-1, 1) for _ in range(3000)]
