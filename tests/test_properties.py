@@ -11,6 +11,7 @@ from panelspark.operators.medians import exact_medians
 from panelspark.operators.profile import column_profile, std_of_rolling_std_long
 from panelspark.operators.sequence import with_positions
 from panelspark.operators.windows import ema, table_order_ema
+from panelspark.plans.features import indicator_pipeline
 from panelspark.schema import CORRECTIONS_SCHEMA, PANEL_SCHEMA
 from panelspark.session import run_dir
 from panelspark.sources.ingest import latest_versions, read_panel_table, upsert_panel, validate_panel
@@ -50,6 +51,11 @@ def test_moving_averages_share_one_sort(spark):
     assert len(sorts(ema(ema(df, "x", 5, "fast"), "x", 20, "slow"))) == 1
 
 
+def test_indicators_sort_the_histories_once(spark):
+    df, _ = indicator_pipeline(panel_rows(spark, [flat_row(1, 1, 0, 0.1, 0.2)]))
+    assert len([s for s in sorts(df) if s.startswith("[STOCK")]) == 1
+
+
 def test_table_order_ema_spans_chunks(spark):
     rnd = random.Random(2)
     xs = [None if rnd.random() < 0.05 else rnd.uniform(-1, 1) for _ in range(3000)]
